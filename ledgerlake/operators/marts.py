@@ -97,11 +97,16 @@ def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFr
     """One profile row per silver customer."""
     acc = account_stats(accounts)
     txn = transaction_stats(transactions, accounts)
-    joined = customers.join(acc, "customer_id", "left").join(txn, "customer_id", "left")
+    joined = (customers.join(acc, "customer_id", "left").join(txn, "customer_id", "left")
+              .withColumn("_n", F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long"))
+              .withColumn("_micro", (F.col("_spent") * 1000000).cast("long")))
     total_balance = round_money(F.coalesce(F.col("_balance"), F.lit(0).cast("decimal(38,6)")))
     spent = F.coalesce(F.col("_spent"), F.lit(0).cast("decimal(38,6)"))
     n = F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")
-    avg = F.when(n > 0, round_money(F.col("_spent") / n)).otherwise(F.lit(0.0))
+    # Mean rounded half up to cents in integer micro-units, so that no
+    # intermediate decimal rounding can shift a mean across a half cent.
+    avg_cents = F.expr("div(2 * _micro + _n * 10000, 2 * _n * 10000)")
+    avg = F.when(n > 0, avg_cents / 100.0).otherwise(F.lit(0.0))
     return joined.select(
         *RAW_COLUMNS["customers"],
         F.coalesce(F.col("num_accounts"), F.lit(0)).cast("long").alias("num_accounts"),
@@ -170,3 +175,26 @@ def build_marts(silver: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame
                                                    silver["customers"], as_of),
         "txn_summary": txn_summary(silver["transactions"], as_of),
     }
+
+
+# Schemas of the marts as stored in gold.
+MART_SCHEMAS = {
+    "customer_360": (
+        "customer_id string, first_name string, last_name string, date_of_birth date, "
+        "gender string, marital_status string, occupation string, income double, "
+        "city string, state string, country string, join_date date, num_accounts bigint, "
+        "total_balance double, account_types array<string>, branch_codes array<string>, "
+        "total_transactions bigint, total_spent double, avg_transaction_value double, "
+        "unique_merchants bigint, unique_categories bigint, financial_health_score int, "
+        "data_refresh_date date"),
+    "loan_risk_analytics": (
+        "loan_id string, customer_id string, loan_type string, principal_amount double, "
+        "interest_rate double, start_date date, end_date date, status string, "
+        "total_amount_paid double, total_principal_paid double, total_interest_paid double, "
+        "num_payments bigint, income double, occupation string, city string, state string, "
+        "country string, outstanding_principal double, repayment_ratio double, "
+        "risk_flag string, data_refresh_date date"),
+    "txn_summary": (
+        "transaction_type string, category string, txn_count bigint, total_amount double, "
+        "data_refresh_date date"),
+}

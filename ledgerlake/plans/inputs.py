@@ -29,7 +29,8 @@ def raw_rows(spark: SparkSession, data_dir: str, entity: str, with_stream: bool
 
 
 def silver_frames(spark: SparkSession, data_dir: str, ingest_to: str | None = None,
-                  entities=ENTITIES) -> dict[str, DataFrame]:
+                  entities=ENTITIES, with_stream: bool = True) -> dict[str, DataFrame]:
     """Cleansed (not yet persisted) silver rows of the requested entities."""
-    return {e: cleanse(raw_rows(spark, data_dir, e, ingest_to=ingest_to), SPECS[e])
+    return {e: cleanse(raw_rows(spark, data_dir, e, with_stream=with_stream,
+                                ingest_to=ingest_to), SPECS[e])
             for e in entities}

@@ -23,12 +23,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
                   extra: dict | None = None) -> SparkSession:
     """A local session for development and tests.
 
-    Partition discovery lists folders on the driver: on a laptop that is much
-    faster than launching a listing job for every partitioned table.
+    Partition discovery lists folders on the driver, and local files are
+    written without checksum side files: on one machine both are much faster
+    for tables with many date partitions.
     """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+               .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
                .config("spark.driver.memory", "8g"))
     for k, v in {**DEFAULTS, **(extra or {})}.items():
         builder = builder.config(k, v)
