@@ -88,8 +88,9 @@ SPECS: dict[str, EntitySpec] = {
 }
 
 
-def convert(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed, defaulted columns in raw order, plus ``ingest_date``."""
+def convert(raw: DataFrame, spec: EntitySpec, keep=()) -> DataFrame:
+    """Typed, defaulted columns in raw order, plus ``ingest_date`` (and any
+    ``keep`` columns carried unchanged in front)."""
     cols = []
     for c in spec.columns:
         expr = F.col(c)
@@ -98,7 +99,7 @@ def convert(raw: DataFrame, spec: EntitySpec) -> DataFrame:
         if c in spec.defaults:
             expr = F.coalesce(expr, F.lit(spec.defaults[c]))
         cols.append(expr.alias(c))
-    return raw.select(*cols, F.col("ingest_date"))
+    return raw.select(*[F.col(k) for k in keep], *cols, F.col("ingest_date"))
 
 
 def keys_present(spec: EntitySpec) -> Column:
@@ -139,6 +140,25 @@ def latest_per_key(valid: DataFrame, spec: EntitySpec) -> DataFrame:
     return rank_per_key(valid, spec).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def classify(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Every raw row, unchanged, with the reason cleansing does not keep it.
+
+    ``reason`` is 'missing_key', 'invalid_value', 'superseded' (valid, but
+    another row won its key) or NULL for the row that becomes the silver row.
+    The checks and the per-key order are exactly those of :func:`cleanse`.
+    """
+    raw_cols = list(spec.columns) + ["ingest_date"]
+    carried = raw.select(*[F.col(c).alias(f"_raw_{c}") for c in raw_cols], *raw_cols)
+    typed = convert(carried, spec, keep=[f"_raw_{c}" for c in raw_cols])
+    typed = typed.withColumn("_reason", rejection_reason(spec))
+    valid = rank_per_key(typed.filter(F.col("_reason").isNull()), spec)
+    valid = valid.withColumn("_reason", F.when(F.col("_rank") > 1, F.lit("superseded")))
+    invalid = typed.filter(F.col("_reason").isNotNull())
+    out = valid.drop("_rank").unionByName(invalid)
+    return out.select(*[F.col(f"_raw_{c}").alias(c) for c in raw_cols],
+                      F.col("_reason").alias("reason"))
+
+
 def cleanse(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """Raw rows of one entity -> silver rows (output columns in raw order)."""
     typed = convert(raw, spec)

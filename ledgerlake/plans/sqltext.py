@@ -51,7 +51,8 @@ def utc_date_sql(ts: str) -> str:
 
 
 def is_object_sql(p: str) -> str:
-    return f"(coalesce(json_valid({p}), false) AND json_type({p}) = 'OBJECT')"
+    return (f"(CASE WHEN coalesce(json_valid({p}), false) THEN json_type({p}) = 'OBJECT' "
+            f"ELSE false END)")
 
 
 # How each raw column is converted, per entity (DuckDB expression builders).
@@ -87,7 +88,8 @@ def raw_union_sql(entity: str) -> str:
     cols = ", ".join(RAW_COLUMNS[entity])
     sql = f"SELECT {cols}, ingest_date FROM {entity}_raw"
     if entity == "transactions":
-        fields = ", ".join(f"payload ->> '$.{c}' AS {c}" for c in RAW_COLUMNS[entity])
+        fields = ", ".join(f"CASE WHEN {is_object_sql('payload')} THEN payload ->> '$.{c}' END "
+                           f"AS {c}" for c in RAW_COLUMNS[entity])
         sql += (f" UNION ALL SELECT {fields}, {utc_date_sql('arrival_ts')} AS ingest_date "
                 f"FROM txn_stream_records WHERE {is_object_sql('payload')}")
     return sql
@@ -116,3 +118,22 @@ def ranked_sql(entity: str) -> str:
 def silver_sql(entity: str) -> str:
     """Silver rows of an entity."""
     return f"SELECT {', '.join(RAW_COLUMNS[entity])} FROM ({ranked_sql(entity)}) WHERE rk = 1"
+
+
+def reason_sql(entity: str) -> str:
+    """Typed rows with the first failing check ('missing_key', 'invalid_value') or NULL."""
+    keys = " AND ".join(present_sql(k) for k in _REQUIRED[entity])
+    cond = f"coalesce({_CONDITION[entity]}, false)" if entity in _CONDITION else "true"
+    return (f"SELECT *, CASE WHEN NOT ({keys}) THEN 'missing_key' "
+            f"WHEN NOT ({cond}) THEN 'invalid_value' END AS reason FROM ({typed_sql(entity)})")
+
+
+def date_class_sql(x: str) -> str:
+    iso = f"CAST(try_strptime({x}, '%Y-%m-%d') AS DATE)"
+    short = (f"CAST(try_strptime('20' || substr({x}, 7, 2) || '-' || substr({x}, 4, 2) "
+             f"|| '-' || substr({x}, 1, 2), '%Y-%m-%d') AS DATE)")
+    return (f"CASE WHEN {x} IS NULL THEN 'null' "
+            f"WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND {iso} IS NOT NULL "
+            f"THEN 'iso' "
+            f"WHEN regexp_full_match({x}, '\\d{{2}}-\\d{{2}}-\\d{{2}}') AND {short} IS NOT NULL "
+            f"THEN 'short' ELSE 'invalid' END")
