@@ -40,11 +40,25 @@ def valid(events: DataFrame) -> DataFrame:
     return events.filter(is_json_object("body"))
 
 
-def job_failures(events: DataFrame, job_names=()) -> DataFrame:
+def job_match(job_names=()) -> Column:
     cond = ((j("$.source") == JOB_SOURCE) & (j("$['detail-type']") == JOB_DETAIL_TYPE)
             & j("$.detail.state").isin(*JOB_STATES))
     if job_names:
         cond = cond & j("$.detail.jobName").isin(*job_names)
+    return F.coalesce(cond, F.lit(False))
+
+
+def transfer_match(task_arns=()) -> Column:
+    cond = ((j("$.source") == TRANSFER_SOURCE)
+            & (j("$['detail-type']") == TRANSFER_DETAIL_TYPE)
+            & j("$.detail.State").isin(*TRANSFER_STATES))
+    if task_arns:
+        cond = cond & j("$.detail.TaskArn").isin(*task_arns)
+    return F.coalesce(cond, F.lit(False))
+
+
+def job_failures(events: DataFrame, job_names=()) -> DataFrame:
+    cond = job_match(job_names)
     return (valid(events).filter(cond)
             .select("event_id", event_time().alias("event_time"),
                     j("$.detail.jobName").alias("job_name"),
@@ -55,11 +69,7 @@ def job_failures(events: DataFrame, job_names=()) -> DataFrame:
 
 
 def transfer_failures(events: DataFrame, task_arns=()) -> DataFrame:
-    cond = ((j("$.source") == TRANSFER_SOURCE)
-            & (j("$['detail-type']") == TRANSFER_DETAIL_TYPE)
-            & j("$.detail.State").isin(*TRANSFER_STATES))
-    if task_arns:
-        cond = cond & j("$.detail.TaskArn").isin(*task_arns)
+    cond = transfer_match(task_arns)
     return (valid(events).filter(cond)
             .select("event_id", event_time().alias("event_time"),
                     j("$.detail.TaskArn").alias("task_arn"),
@@ -69,23 +79,33 @@ def transfer_failures(events: DataFrame, task_arns=()) -> DataFrame:
             .dropDuplicates(["event_id"]))
 
 
-def failure_alerts(events: DataFrame, job_names=(), task_arns=()) -> DataFrame:
-    """rule, event_id, event_time, message for every matched failure event."""
-    jobs = job_failures(events, job_names).select(
-        F.lit(JOB_RULE).alias("rule"), "event_id", "event_time",
-        F.to_json(F.struct(F.lit("GlueJobFailed").alias("alert"), F.col("job_name").alias("job"),
-                           "state", F.col("job_run_id").alias("run"),
-                           F.col("time_text").alias("time"), "account", "region"),
+def alert_rows(events: DataFrame, job_names=(), task_arns=()) -> DataFrame:
+    """rule, event_id, event_time, message for every matching readable event
+    (redeliveries not yet collapsed)."""
+    common = [F.col("event_id"), event_time().alias("event_time")]
+    jobs = events.filter(job_match(job_names)).select(
+        F.lit(JOB_RULE).alias("rule"), *common,
+        F.to_json(F.struct(F.lit("GlueJobFailed").alias("alert"),
+                           j("$.detail.jobName").alias("job"), j("$.detail.state").alias("state"),
+                           j("$.detail.jobRunId").alias("run"), j("$.time").alias("time"),
+                           j("$.account").alias("account"), j("$.region").alias("region")),
                   {"ignoreNullFields": "false"}).alias("message"))
-    transfers = transfer_failures(events, task_arns).select(
-        F.lit(TRANSFER_RULE).alias("rule"), "event_id", "event_time",
-        F.to_json(F.struct(F.lit("DataSyncFailed").alias("alert"), F.col("task_arn").alias("task"),
-                           F.col("execution_arn").alias("execution"), "state",
-                           F.col("time_text").alias("time"), "account", "region"),
+    transfers = events.filter(transfer_match(task_arns)).select(
+        F.lit(TRANSFER_RULE).alias("rule"), *common,
+        F.to_json(F.struct(F.lit("DataSyncFailed").alias("alert"),
+                           j("$.detail.TaskArn").alias("task"),
+                           j("$.detail.TaskExecutionArn").alias("execution"),
+                           j("$.detail.State").alias("state"), j("$.time").alias("time"),
+                           j("$.account").alias("account"), j("$.region").alias("region")),
                   {"ignoreNullFields": "false"}).alias("message"))
     return jobs.unionByName(transfers)
 
 
+def failure_alerts(events: DataFrame, job_names=(), task_arns=()) -> DataFrame:
+    """rule, event_id, event_time, message for every matched failure event, once per id."""
+    return alert_rows(valid(events), job_names, task_arns).dropDuplicates(["event_id"])
+
+
 def failure_counts(matches: DataFrame) -> DataFrame:
     """Matches per rule and epoch-aligned 300-second window (windows with a match)."""
     return (matches.filter(F.col("event_time").isNotNull())

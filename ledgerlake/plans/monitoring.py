@@ -69,27 +69,37 @@ def prediction_file_events(spark: SparkSession, data_dir: str,
 # Reference SQL (DuckDB) for the event jobs.
 _VALID = ("(CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' "
           "ELSE false END)")
-_TIME = "timezone('UTC', TRY_CAST(body ->> '$.time' AS TIMESTAMPTZ))"
+
+
+def _g(path: str) -> str:
+    """A JSON field of a readable body (NULL for unreadable ones)."""
+    return f"(CASE WHEN {_VALID} THEN body ->> '{path}' END)"
+
+
+def _t(path: str) -> str:
+    return f"(CASE WHEN {_VALID} THEN json_type(body, '{path}') END)"
+
+_TIME = f"timezone('UTC', TRY_CAST({_g('$.time')} AS TIMESTAMPTZ))"
 
 JOB_FAILURE_EVENTS_SQL = f"""
-SELECT DISTINCT event_id, {_TIME} AS event_time, body ->> '$.detail.jobName' AS job_name,
-       body ->> '$.detail.jobRunId' AS job_run_id, body ->> '$.detail.state' AS state,
-       body ->> '$.account' AS account, body ->> '$.region' AS region
+SELECT DISTINCT event_id, {_TIME} AS event_time, {_g('$.detail.jobName')} AS job_name,
+       {_g('$.detail.jobRunId')} AS job_run_id, {_g('$.detail.state')} AS state,
+       {_g('$.account')} AS account, {_g('$.region')} AS region
 FROM ops_events
-WHERE {_VALID} AND body ->> '$.source' = 'aws.glue'
-  AND body ->> '$."detail-type"' = 'Glue Job State Change'
-  AND body ->> '$.detail.state' IN ('FAILED', 'TIMEOUT')
+WHERE {_VALID} AND {_g('$.source')} = 'aws.glue'
+  AND {_g('$."detail-type"')} = 'Glue Job State Change'
+  AND {_g('$.detail.state')} IN ('FAILED', 'TIMEOUT')
 """
 
 TRANSFER_FAILURE_EVENTS_SQL = f"""
-SELECT DISTINCT event_id, {_TIME} AS event_time, body ->> '$.detail.TaskArn' AS task_arn,
-       body ->> '$.detail.TaskExecutionArn' AS execution_arn,
-       body ->> '$.detail.State' AS state,
-       body ->> '$.account' AS account, body ->> '$.region' AS region
+SELECT DISTINCT event_id, {_TIME} AS event_time, {_g('$.detail.TaskArn')} AS task_arn,
+       {_g('$.detail.TaskExecutionArn')} AS execution_arn,
+       {_g('$.detail.State')} AS state,
+       {_g('$.account')} AS account, {_g('$.region')} AS region
 FROM ops_events
-WHERE {_VALID} AND body ->> '$.source' = 'aws.datasync'
-  AND body ->> '$."detail-type"' = 'DataSync Task Execution State Change'
-  AND body ->> '$.detail.State' IN ('ERROR', 'CANCELED')
+WHERE {_VALID} AND {_g('$.source')} = 'aws.datasync'
+  AND {_g('$."detail-type"')} = 'DataSync Task Execution State Change'
+  AND {_g('$.detail.State')} IN ('ERROR', 'CANCELED')
 """
 
 _MATCHES = f"""
@@ -134,43 +144,43 @@ SELECT 'glue-failed' AS rule, event_id,
        CAST(json_object('alert', 'GlueJobFailed', 'job', job_name, 'state', state,
                         'run', job_run_id, 'time', time_text, 'account', account,
                         'region', region) AS VARCHAR) AS message
-FROM (SELECT DISTINCT event_id, body ->> '$.detail.jobName' AS job_name,
-             body ->> '$.detail.jobRunId' AS job_run_id, body ->> '$.detail.state' AS state,
-             body ->> '$.time' AS time_text, body ->> '$.account' AS account,
-             body ->> '$.region' AS region
+FROM (SELECT DISTINCT event_id, {_g('$.detail.jobName')} AS job_name,
+             {_g('$.detail.jobRunId')} AS job_run_id, {_g('$.detail.state')} AS state,
+             {_g('$.time')} AS time_text, {_g('$.account')} AS account,
+             {_g('$.region')} AS region
       FROM ops_events
-      WHERE {_VALID} AND body ->> '$.source' = 'aws.glue'
-        AND body ->> '$."detail-type"' = 'Glue Job State Change'
-        AND body ->> '$.detail.state' IN ('FAILED', 'TIMEOUT'))
+      WHERE {_VALID} AND {_g('$.source')} = 'aws.glue'
+        AND {_g('$."detail-type"')} = 'Glue Job State Change'
+        AND {_g('$.detail.state')} IN ('FAILED', 'TIMEOUT'))
 UNION ALL
 SELECT 'datasync-failed' AS rule, event_id,
        CAST(json_object('alert', 'DataSyncFailed', 'task', task_arn,
                         'execution', execution_arn, 'state', state, 'time', time_text,
                         'account', account, 'region', region) AS VARCHAR) AS message
-FROM (SELECT DISTINCT event_id, body ->> '$.detail.TaskArn' AS task_arn,
-             body ->> '$.detail.TaskExecutionArn' AS execution_arn,
-             body ->> '$.detail.State' AS state, body ->> '$.time' AS time_text,
-             body ->> '$.account' AS account, body ->> '$.region' AS region
+FROM (SELECT DISTINCT event_id, {_g('$.detail.TaskArn')} AS task_arn,
+             {_g('$.detail.TaskExecutionArn')} AS execution_arn,
+             {_g('$.detail.State')} AS state, {_g('$.time')} AS time_text,
+             {_g('$.account')} AS account, {_g('$.region')} AS region
       FROM ops_events
-      WHERE {_VALID} AND body ->> '$.source' = 'aws.datasync'
-        AND body ->> '$."detail-type"' = 'DataSync Task Execution State Change'
-        AND body ->> '$.detail.State' IN ('ERROR', 'CANCELED'))
+      WHERE {_VALID} AND {_g('$.source')} = 'aws.datasync'
+        AND {_g('$."detail-type"')} = 'DataSync Task Execution State Change'
+        AND {_g('$.detail.State')} IN ('ERROR', 'CANCELED'))
 """
 
 FAILURE_ALERTS_SQL = _ALERTS
 FAILURE_MONITORING_SQL = _ALERTS
 
 PREDICTION_FILE_EVENTS_SQL = f"""
-SELECT DISTINCT event_id, body ->> '$.detail.bucket.name' AS bucket,
-       body ->> '$.detail.object.key' AS file_key,
-       CASE WHEN len(string_split(body ->> '$.detail.object.key', '/')) >= 3
-            THEN string_split(body ->> '$.detail.object.key', '/')[3] ELSE 'unknown' END
+SELECT DISTINCT event_id, {_g('$.detail.bucket.name')} AS bucket,
+       {_g('$.detail.object.key')} AS file_key,
+       CASE WHEN len(string_split({_g('$.detail.object.key')}, '/')) >= 3
+            THEN string_split({_g('$.detail.object.key')}, '/')[3] ELSE 'unknown' END
          AS run_id,
        {_TIME} AS event_time
 FROM ops_events
-WHERE {_VALID} AND body ->> '$.source' = 'aws.s3'
-  AND body ->> '$."detail-type"' = 'Object Created'
-  AND body ->> '$.detail.bucket.name' = 'ml-artifacts-demo-x7q2'
-  AND json_type(body, '$.detail.object.key') = 'VARCHAR'
-  AND starts_with(body ->> '$.detail.object.key', 'ml/predictions/')
+WHERE {_VALID} AND {_g('$.source')} = 'aws.s3'
+  AND {_g('$."detail-type"')} = 'Object Created'
+  AND {_g('$.detail.bucket.name')} = 'ml-artifacts-demo-x7q2'
+  AND {_t('$.detail.object.key')} = 'VARCHAR'
+  AND starts_with({_g('$.detail.object.key')}, 'ml/predictions/')
 """

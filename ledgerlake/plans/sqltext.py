@@ -83,11 +83,14 @@ _CONDITION = {"loans": "principal_amount >= 0", "loan_payments": "amount_paid >
               "transactions": "amount > 0"}
 
 
-def raw_union_sql(entity: str) -> str:
-    """Raw rows of an entity (transactions include the JSON stream records)."""
+def raw_union_sql(entity: str, batch: bool = True) -> str:
+    """Raw rows of an entity (transactions include the JSON stream records;
+    ``batch=False`` keeps the stream records alone)."""
     cols = ", ".join(RAW_COLUMNS[entity])
     sql = f"SELECT {cols}, ingest_date FROM {entity}_raw"
     if entity == "transactions":
+        if not batch:
+            sql = f"SELECT {cols}, ingest_date FROM {entity}_raw WHERE false"
         fields = ", ".join(f"CASE WHEN {is_object_sql('payload')} THEN payload ->> '$.{c}' END "
                            f"AS {c}" for c in RAW_COLUMNS[entity])
         sql += (f" UNION ALL SELECT {fields}, {utc_date_sql('arrival_ts')} AS ingest_date "
@@ -95,29 +98,30 @@ def raw_union_sql(entity: str) -> str:
     return sql
 
 
-def typed_sql(entity: str) -> str:
+def typed_sql(entity: str, batch: bool = True) -> str:
     conv = _CONVERSIONS[entity]
     cols = ", ".join(f"{conv[c](c) if c in conv else c} AS {c}" for c in RAW_COLUMNS[entity])
-    return f"SELECT {cols}, ingest_date FROM ({raw_union_sql(entity)})"
+    return f"SELECT {cols}, ingest_date FROM ({raw_union_sql(entity, batch)})"
 
 
-def valid_sql(entity: str) -> str:
+def valid_sql(entity: str, batch: bool = True) -> str:
     conds = [present_sql(k) for k in _REQUIRED[entity]]
     if entity in _CONDITION:
         conds.append(f"coalesce({_CONDITION[entity]}, false)")
-    return f"SELECT * FROM ({typed_sql(entity)}) WHERE {' AND '.join(conds)}"
+    return f"SELECT * FROM ({typed_sql(entity, batch)}) WHERE {' AND '.join(conds)}"
 
 
-def ranked_sql(entity: str) -> str:
+def ranked_sql(entity: str, batch: bool = True) -> str:
     cols = RAW_COLUMNS[entity]
     order = ", ".join(["ingest_date DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in cols])
     return (f"SELECT *, row_number() OVER (PARTITION BY {cols[0]} ORDER BY {order}) AS rk "
-            f"FROM ({valid_sql(entity)})")
+            f"FROM ({valid_sql(entity, batch)})")
 
 
-def silver_sql(entity: str) -> str:
+def silver_sql(entity: str, batch: bool = True) -> str:
     """Silver rows of an entity."""
-    return f"SELECT {', '.join(RAW_COLUMNS[entity])} FROM ({ranked_sql(entity)}) WHERE rk = 1"
+    return (f"SELECT {', '.join(RAW_COLUMNS[entity])} FROM ({ranked_sql(entity, batch)}) "
+            f"WHERE rk = 1")
 
 
 def reason_sql(entity: str) -> str:

@@ -142,6 +142,25 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def committed_path_upto(self, layer: str, table: str, version: int) -> str | None:
+        """Newest complete version numbered ``version`` or lower."""
+        for v in reversed(self._versions(layer, table)):
+            p = self._version_path(layer, table, v)
+            if v <= version and self._fs.exists(f"{p}/{_MARKER}"):
+                return p
+        return None
+
+    def write_version(self, df: DataFrame, layer: str, table: str, version: int) -> str:
+        """Write (or rewrite, when a micro-batch is replayed) one numbered version."""
+        path = self._version_path(layer, table, version)
+        (df.write.mode("overwrite")
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path))
+        return path
+
+    def read_upto(self, layer: str, table: str, version: int) -> DataFrame | None:
+        path = self.committed_path_upto(layer, table, version)
+        return None if path is None else self.spark.read.parquet(path)
+
     def read(self, layer: str, table: str, schema=None, columns=None) -> DataFrame | None:
         path = self.committed_path(layer, table)
         if path is None:
