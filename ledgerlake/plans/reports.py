@@ -262,7 +262,8 @@ LATE_ARRIVALS_REPORT_SQL = "SELECT entity, CAST(count(*) AS BIGINT) AS dated_row
         [f"SELECT '{e}' AS entity, {date_sql(_BUSINESS_DATE[e])} AS business_date, "
          f"ingest_date AS arrival_date FROM {e}_raw" for e in ENTITIES]
         + ["SELECT 'transactions_stream' AS entity, "
-           + date_sql("(payload ->> '$.transaction_date')") + " AS business_date, "
+           + date_sql("(CASE WHEN " + is_object_sql("payload")
+                      + " THEN payload ->> '$.transaction_date' END)") + " AS business_date, "
            + utc_date_sql("arrival_ts") + " AS arrival_date FROM txn_stream_records WHERE "
            + is_object_sql("payload")]) + ") WHERE business_date IS NOT NULL GROUP BY entity"
 
