@@ -67,29 +67,22 @@ def account_stats(accounts: DataFrame) -> DataFrame:
 def transaction_stats(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per customer: transaction count, exact spend, distinct merchants and categories.
 
-    Transactions are first reduced per account (count/sum) and per distinct
-    (account, merchant) and (account, category) pair; only these small
-    partial results are joined to accounts. A single account holding a large
-    share of all transactions therefore never lands in one join task.
+    Transactions are reduced once, per (account, merchant, category), with
+    map-side partial aggregation; the count, spend and both distinct counts
+    are all taken in one aggregate over that small result joined to account
+    owners (the distinct counts expand only the reduced rows). A
+    single account holding a large share of all transactions therefore never
+    lands in one join task, and the transaction table is scanned once.
     """
     owners = accounts.select("account_id", "customer_id")
-    per_account = (transactions.groupBy("account_id")
-                   .agg(F.count(F.lit(1)).alias("_n"),
-                        F.sum(exact_money("amount")).alias("_spent")))
-    totals = (per_account.join(owners, "account_id")
-              .groupBy("customer_id")
-              .agg(F.sum("_n").alias("total_transactions"),
-                   F.sum("_spent").alias("_spent")))
-
-    def distinct_per_customer(col: str, alias: str) -> DataFrame:
-        pairs = transactions.select("account_id", col).distinct()
-        return (pairs.join(owners, "account_id")
-                .select("customer_id", col).distinct()
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias(alias)))
-
-    return (totals
-            .join(distinct_per_customer("merchant", "unique_merchants"), "customer_id", "left")
-            .join(distinct_per_customer("category", "unique_categories"), "customer_id", "left"))
+    per_group = (transactions.groupBy("account_id", "merchant", "category")
+                 .agg(F.count(F.lit(1)).alias("_n"),
+                      F.sum(exact_money("amount")).alias("_spent")))
+    owned = per_group.join(owners, "account_id")
+    return (owned.groupBy("customer_id")
+            .agg(F.sum("_n").alias("total_transactions"), F.sum("_spent").alias("_spent"),
+                 F.count_distinct("merchant").alias("unique_merchants"),
+                 F.count_distinct("category").alias("unique_categories")))
 
 
 def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,

@@ -30,7 +30,7 @@ def trim_sql(x: str) -> str:
 
 def title_sql(x: str) -> str:
     return (f"array_to_string(list_transform(string_split(lower({trim_sql(x)}), ' '), "
-            f"lambda w: upper(w[1:1]) || w[2:]), ' ')")
+            f"lambda w: CASE WHEN w[1:1] = 'ß' THEN 'Ss' ELSE upper(w[1:1]) END || w[2:]), ' ')")
 
 
 def code_sql(x: str) -> str:

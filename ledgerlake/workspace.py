@@ -97,6 +97,18 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _FS(spark, self.root)
+        # Committed versions never change, so an opened version (with its
+        # listed file index) is reused instead of listing the folders again.
+        self._opened: dict[tuple, DataFrame] = {}
+
+    def _open(self, path: str, schema=None) -> DataFrame:
+        key = (path, None if schema is None else str(schema))
+        if key not in self._opened:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            self._opened[key] = reader.parquet(path)
+        return self._opened[key]
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -159,14 +171,11 @@ class TableStore:
 
     def read_upto(self, layer: str, table: str, version: int) -> DataFrame | None:
         path = self.committed_path_upto(layer, table, version)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self._open(path)
 
     def read(self, layer: str, table: str, schema=None, columns=None) -> DataFrame | None:
         path = self.committed_path(layer, table)
         if path is None:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
+        df = self._open(path, schema)
         return df.select(*columns) if columns else df
