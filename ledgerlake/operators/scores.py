@@ -47,11 +47,14 @@ def parse_scores(files: DataFrame) -> DataFrame:
     """One row per accepted score: file_key, run_id, line_no, score."""
     text = with_text(files.select("file_key", "body"))
     lines = text.withColumn("lines", F.split(F.col("text"), r"\r\n|\r|\n"))
-    is_json = F.exists("lines", lambda l: l.startswith("{"))
+    # some line starts with '{': the text does, or a line break is followed by one
+    is_json = F.col("text").rlike(r"(^|[\r\n])\{")
     is_csv = F.col("file_key").endswith(".csv") | F.col("text").contains(",")
     fmt = F.when(is_json, "json").when(is_csv, "csv").otherwise("plain")
-    exploded = (lines.filter(F.col("text") != "")
-                .select("file_key", fmt.alias("fmt"), F.posexplode("lines").alias("pos", "line")))
+    # The format is fixed per file before exploding: an expression written next
+    # to a generator would be evaluated once per produced line.
+    per_file = lines.filter(F.col("text") != "").select("file_key", fmt.alias("fmt"), "lines")
+    exploded = per_file.select("file_key", "fmt", F.posexplode("lines").alias("pos", "line"))
     trimmed = _strip(F.col("line"))
     score = (F.when(F.col("fmt") == "json", _json_score(trimmed))
               .when(F.col("fmt") == "csv", _csv_score(F.col("line")))
