@@ -3,7 +3,7 @@ import pytest
 from ledgerlake.plans import monitoring, reports
 from tests.compare import assert_same
 
-REPORTS = ["rejected_rows_quarantine", "date_format_profile", "short_date_to_iso",
+REPORTS = ["rejected_rows_quarantine", "dormant_accounts", "date_format_profile", "short_date_to_iso",
            "orphan_transactions", "customers_without_accounts", "referential_integrity_report",
            "duplicate_rows_report", "late_arrivals_report", "health_score_by_country",
            "risk_flag_by_country", "loan_portfolio_by_type", "loan_exceptions",
