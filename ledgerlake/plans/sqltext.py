@@ -83,44 +83,48 @@ _CONDITION = {"loans": "principal_amount >= 0", "loan_payments": "amount_paid >
               "transactions": "amount > 0"}
 
 
-def raw_union_sql(entity: str, batch: bool = True) -> str:
-    """Raw rows of an entity (transactions include the JSON stream records;
-    ``batch=False`` keeps the stream records alone)."""
+def raw_union_sql(entity: str, batch: bool = True, stream: bool = True,
+                  ingest_to: str | None = None) -> str:
+    """Raw rows of an entity. Transactions include the JSON stream records unless
+    ``stream`` is false; ``batch=False`` keeps the stream records alone;
+    ``ingest_to`` keeps drops up to that date."""
     cols = ", ".join(RAW_COLUMNS[entity])
     sql = f"SELECT {cols}, ingest_date FROM {entity}_raw"
-    if entity == "transactions":
-        if not batch:
-            sql = f"SELECT {cols}, ingest_date FROM {entity}_raw WHERE false"
+    if not batch:
+        sql += " WHERE false"
+    if entity == "transactions" and stream:
         fields = ", ".join(f"CASE WHEN {is_object_sql('payload')} THEN payload ->> '$.{c}' END "
                            f"AS {c}" for c in RAW_COLUMNS[entity])
         sql += (f" UNION ALL SELECT {fields}, {utc_date_sql('arrival_ts')} AS ingest_date "
                 f"FROM txn_stream_records WHERE {is_object_sql('payload')}")
+    if ingest_to is not None:
+        sql = f"SELECT * FROM ({sql}) WHERE ingest_date <= DATE '{ingest_to}'"
     return sql
 
 
-def typed_sql(entity: str, batch: bool = True) -> str:
+def typed_sql(entity: str, batch: bool = True, **kw) -> str:
     conv = _CONVERSIONS[entity]
     cols = ", ".join(f"{conv[c](c) if c in conv else c} AS {c}" for c in RAW_COLUMNS[entity])
-    return f"SELECT {cols}, ingest_date FROM ({raw_union_sql(entity, batch)})"
+    return f"SELECT {cols}, ingest_date FROM ({raw_union_sql(entity, batch, **kw)})"
 
 
-def valid_sql(entity: str, batch: bool = True) -> str:
+def valid_sql(entity: str, batch: bool = True, **kw) -> str:
     conds = [present_sql(k) for k in _REQUIRED[entity]]
     if entity in _CONDITION:
         conds.append(f"coalesce({_CONDITION[entity]}, false)")
-    return f"SELECT * FROM ({typed_sql(entity, batch)}) WHERE {' AND '.join(conds)}"
+    return f"SELECT * FROM ({typed_sql(entity, batch, **kw)}) WHERE {' AND '.join(conds)}"
 
 
-def ranked_sql(entity: str, batch: bool = True) -> str:
+def ranked_sql(entity: str, batch: bool = True, **kw) -> str:
     cols = RAW_COLUMNS[entity]
     order = ", ".join(["ingest_date DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in cols])
     return (f"SELECT *, row_number() OVER (PARTITION BY {cols[0]} ORDER BY {order}) AS rk "
-            f"FROM ({valid_sql(entity, batch)})")
+            f"FROM ({valid_sql(entity, batch, **kw)})")
 
 
-def silver_sql(entity: str, batch: bool = True) -> str:
-    """Silver rows of an entity."""
-    return (f"SELECT {', '.join(RAW_COLUMNS[entity])} FROM ({ranked_sql(entity, batch)}) "
+def silver_sql(entity: str, batch: bool = True, **kw) -> str:
+    """Silver rows of an entity (keyword options as :func:`raw_union_sql`)."""
+    return (f"SELECT {', '.join(RAW_COLUMNS[entity])} FROM ({ranked_sql(entity, batch, **kw)}) "
             f"WHERE rk = 1")
 
 
