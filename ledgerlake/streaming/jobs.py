@@ -1,8 +1,9 @@
 """Stateful streaming jobs.
 
-* ``streaming_txn_summary`` keeps the winning row per transaction id as a
-  versioned state table updated in ``foreachBatch`` (one version per batch id,
-  so a replayed batch rewrites the same version) and recomputes the summary.
+* ``streaming_txn_summary`` keeps the winning row per transaction id in
+  Spark's state store and turns winner changes into signed deltas; the small
+  per-group summary is merged per micro-batch (one version per batch id, so a
+  replayed batch rewrites the same version).
 * The failure alarm runs Spark's own event-time machinery: a watermark on the
   envelope time, de-duplication of redeliveries and a 5-minute windowed count
   in update mode; each micro-batch merges the updated windows into a windows
@@ -19,39 +20,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import MONEY, exact_money, round_money
 from ledgerlake.operators import monitoring as m
-from ledgerlake.operators.cleanse import SPECS, condition_holds, convert, keys_present
-from ledgerlake.operators.cleanse import latest_per_key
-from ledgerlake.operators.marts import txn_summary as summarize_transactions
 from ledgerlake.operators.scores import (
     DEFAULT_THRESHOLD, high_score_windows, metric_points, parse_scores, summarize,
 )
 from ledgerlake.plans.scores import publish
-from ledgerlake.sources.stream_records import stream_records_as_raw_transactions
 from ledgerlake.streaming.sources import run_bounded, stream_table
+from ledgerlake.streaming.txn_state import winner_deltas
 from ledgerlake.workspace import TableStore
 
 
 # ------------------------------------------------------------ transaction summary
 
-def txn_summary_stream(spark: SparkSession, data_dir: str, store: TableStore,
+def txn_summary_stream(records: DataFrame, store: TableStore,
                        trigger_interval: str | None = None):
-    spec = SPECS["transactions"]
+    """Running (type, category) summary from per-transaction winner deltas.
+
+    The summary state is tiny (one row per group with an exact decimal sum);
+    each micro-batch merges its deltas into it as a new version keyed by the
+    batch id, so a replayed batch rewrites the same version.
+    """
+    deltas = winner_deltas(records)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = stream_records_as_raw_transactions(batch)
-        typed = convert(raw, spec)
-        valid = typed.filter(keys_present(spec) & condition_holds(spec))
-        previous = store.read_upto("state", "txn_winners", batch_id)
-        candidates = valid if previous is None else previous.unionByName(valid)
-        store.write_version(latest_per_key(candidates, spec), "state", "txn_winners",
-                            batch_id + 1)
-        winners = store.read_upto("state", "txn_winners", batch_id + 1)
-        store.write_version(summarize_transactions(winners).drop("data_refresh_date"),
+        change = (batch.groupBy("transaction_type", "category")
+                  .agg(F.sum("sign").cast("long").alias("txn_count"),
+                       F.sum(F.col("sign") * exact_money("amount")).alias("exact_total")))
+        previous = store.read_upto("state", "txn_summary", batch_id)
+        merged = change if previous is None else previous.unionByName(change)
+        summary = (merged.groupBy("transaction_type", "category")
+                   .agg(F.sum("txn_count").cast("long").alias("txn_count"),
+                        F.sum("exact_total").cast(MONEY).alias("exact_total"))
+                   .filter(F.col("txn_count") != 0))
+        store.write_version(summary, "state", "txn_summary", batch_id + 1)
+        current = store.read_upto("state", "txn_summary", batch_id + 1)
+        store.write_version(current.select("transaction_type", "category", "txn_count",
+                                           round_money("exact_total").alias("total_amount")),
                             "stream", "txn_summary", batch_id + 1)
 
-    records = stream_table(spark, data_dir, "txn_stream_records")
-    writer = (records.writeStream.foreachBatch(handle)
+    writer = (deltas.writeStream.outputMode("append").foreachBatch(handle)
               .option("checkpointLocation", f"{store.root}/checkpoints/txn_summary"))
     return run_bounded(writer, trigger_interval)
 

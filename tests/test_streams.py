@@ -23,3 +23,22 @@ def test_score_stream_equals_batch(spark, odd):
         rows_of_spark(scores.score_summary(spark, odd))
     assert rows_of_spark(streams.high_score_alarm_stream(spark, odd)) == \
         rows_of_spark(scores.high_score_alarm(spark, odd))
+
+
+def test_summary_over_several_micro_batches_matches_sql(spark, odd):
+    """Records arrive as four files, one per micro-batch, so re-sent ids
+    replace earlier winners across batches."""
+    from pyspark.sql import functions as F
+
+    from ledgerlake.streaming.jobs import txn_summary_stream
+    from ledgerlake.workspace import TableStore, new_work_dir
+
+    work = new_work_dir(spark, "test-stream-batches")
+    records = spark.read.parquet(f"{odd}/txn_stream_records.parquet")
+    records.repartitionByRange(4, F.col("seq_no")).write.parquet(f"{work}/inbox")
+    stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1)
+              .parquet(f"{work}/inbox"))
+    store = TableStore(spark, f"{work}/store")
+    txn_summary_stream(stream, store)
+    assert len(store._versions("stream", "txn_summary")) == 4
+    assert_same(store.read("stream", "txn_summary"), odd, streams.STREAMING_TXN_SUMMARY_SQL)
