@@ -25,3 +25,8 @@ def non_blank(c) -> Column:
     """True when the value is present and not empty after trimming spaces."""
     c = _col(c)
     return c.isNotNull() & (F.trim(c) != F.lit(""))
+
+
+def lowercase_columns(df):
+    """The same rows with every column name lower-cased."""
+    return df.toDF(*[c.lower() for c in df.columns])
