@@ -34,3 +34,12 @@ def test_alarm_transitions_alternate(spark, sf001):
     for states in by_rule.values():
         assert states[0] == "ALARM" and states[-1] == "OK"
         assert all(a != b for a, b in zip(states, states[1:]))
+
+
+def test_quarantine_accounts_for_every_raw_row(spark, sf0001):
+    from ledgerlake.plans import pipeline
+    rejected = {}
+    for r in reports.rejected_rows_quarantine(spark, sf0001).collect():
+        rejected[r.entity] = rejected.get(r.entity, 0) + r.rows
+    for r in pipeline.bronze_to_silver(spark, sf0001).collect():
+        assert r.silver_rows + rejected.get(r.entity, 0) == r.raw_rows
