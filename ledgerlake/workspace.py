@@ -133,7 +133,7 @@ class TableStore:
         return self.committed_path(layer, table) is not None
 
     def write(self, df: DataFrame, layer: str, table: str,
-              partition_by: str | None = None, sort_key: str | None = None) -> str:
+              partition_by: str | None = None, sort_key=None) -> str:
         """Write ``df`` as the next version; visible only once fully committed.
 
         With a partition column the rows are range-partitioned on
@@ -145,7 +145,8 @@ class TableStore:
         path = self._version_path(layer, table, (versions[-1] + 1) if versions else 1)
         out = df
         if partition_by is not None:
-            keys = [partition_by] + ([sort_key] if sort_key else [])
+            extra = [sort_key] if isinstance(sort_key, str) else list(sort_key or [])
+            keys = [partition_by] + extra
             out = df.repartitionByRange(*keys)
         writer = (out.write.mode("errorifexists")
                   .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"))
