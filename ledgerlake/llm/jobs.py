@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_table
+from ledgerlake.llm.line_quality import held_out, with_quality
+from ledgerlake.llm.main_text import with_main_text
 from ledgerlake.llm.shard_balance import balance_shards
 
 
@@ -19,3 +21,17 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_shards(read_table(spark, data_dir, "documents"), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels."""
+    scored = with_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                          read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
