@@ -7,12 +7,15 @@ that two runs are easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_table
 from ledgerlake.llm.line_quality import held_out, with_quality
 from ledgerlake.llm.main_text import with_main_text
+from ledgerlake.llm.sequence_packing import pack_documents
 from ledgerlake.llm.shard_balance import balance_shards
 
 
@@ -35,3 +38,9 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, one row per piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer).drop("ids")
