@@ -60,11 +60,11 @@ def test_likeness_falls_with_edits_and_with_order(spark):
     rng = random.Random(4)
     words = [str(rng.randint(0, 10 ** 6)) for _ in range(2000)]
     touched = words[:700] + ["new"] + words[701:]
-    turned = [w for at in range(1900, -1, -100) for w in words[at:at + 100]]
+    turned = words[1000:] + words[:1000]  # half of all pairs of k-mers change their order
     other = [str(rng.randint(0, 10 ** 6)) for _ in range(2000)]
     rows = [(" ".join(words), " ".join(b)) for b in (words, touched, turned, other)]
     same, edited, moved, foreign = (
         r[0] for r in spark.createDataFrame(rows, "a string, b string")
         .select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect())
     assert same == 1 and edited > 0.85 and foreign == 0
-    assert 0.2 < moved < 0.8
+    assert 0.3 < moved < 0.7
