@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, also where lambdas use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def text_key(text: Column) -> Column:
     """128-bit digest that stands for a text in joins and groupings (NULL: as empty)."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))

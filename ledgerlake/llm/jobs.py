@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_table
+from ledgerlake.llm.decontamination import find_contamination
 from ledgerlake.llm.line_quality import held_out, with_quality
 from ledgerlake.llm.main_text import with_main_text
 from ledgerlake.llm.sequence_packing import pack_documents
@@ -44,3 +45,13 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, one row per piece."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer).drop("ids")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat benchmark items, and which items they are."""
+    found = find_contamination(read_table(spark, data_dir, "documents"),
+                               read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hit_words") > 0).alias("contaminated"))

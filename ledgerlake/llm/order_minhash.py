@@ -11,11 +11,11 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.common import let
+
 #: Words in a k-mer.
 K = 2
 #: Low bits of a packed value hold a k-mer's place in the text, the rest its hash.
@@ -24,11 +24,6 @@ PLACE_BITS = 31
 BIN_BITS = 6
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, also where lambdas use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _hash_part(packed: Column) -> Column:
     return F.shiftright(packed, PLACE_BITS)
 
@@ -58,7 +53,7 @@ def _numbered(ordered: Column) -> Column:
             F.slice(ordered, at + 1, F.coalesce(F.get(starts, r + 1), last + 1) - at),
             lambda x, n: _pack(F.xxhash64(_hash_part(x), n), x.bitwiseAND(F.lit(2 ** PLACE_BITS - 1))))))
 
-    return _let(starts, runs)
+    return let(starts, runs)
 
 
 def _bin_minima(ordered: Column) -> Column:
@@ -84,7 +79,7 @@ def fingerprint(text: Column) -> Column:
     one empty word. Time is in proportion to length, up to sorting.
     """
     words = F.split(F.coalesce(text, F.lit("")), " ")
-    return _let(words, lambda w: _let(F.sort_array(_kmers(w)), lambda kmers: _let(
+    return let(words, lambda w: let(F.sort_array(_kmers(w)), lambda kmers: let(
         F.sort_array(_numbered(kmers)), _bin_minima)))
 
 
