@@ -18,6 +18,7 @@ from ledgerlake.llm.line_quality import held_out, with_quality
 from ledgerlake.llm.main_text import with_main_text
 from ledgerlake.llm.sequence_packing import pack_documents
 from ledgerlake.llm.shard_balance import balance_shards
+from ledgerlake.llm.substring_dedup import remove_repeats
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,9 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 13-word runs of documents with smaller ids."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
