@@ -74,9 +74,18 @@ def long_keys(short: bytes) -> np.ndarray:
     return keys.view(">u8").ravel().astype(np.uint64)
 
 
-def with_replies(batches: DataFrame, replies: DataFrame, columns: list[str]) -> DataFrame:
-    """``batches`` with the replies to each: an array of structs with ``columns``."""
-    gathered = replies.groupBy("batch").agg(F.collect_list(F.struct(*columns)).alias("replies"))
+def grouped(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every group with the positions of its members, in a fixed order."""
+    order = np.argsort(group, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        if len(part):
+            yield int(group[part[0]]), part
+
+
+def with_replies(batches: DataFrame, replies: DataFrame, columns: list[str],
+                 name: str = "replies") -> DataFrame:
+    """``batches`` with the replies to each as ``name``: an array of structs with ``columns``."""
+    gathered = replies.groupBy("batch").agg(F.collect_list(F.struct(*columns)).alias(name))
     return batches.join(gathered, "batch", "left")
 
 

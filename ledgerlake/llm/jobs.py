@@ -18,6 +18,7 @@ from ledgerlake.llm.line_quality import held_out, with_quality
 from ledgerlake.llm.main_text import with_main_text
 from ledgerlake.llm.sequence_packing import pack_documents
 from ledgerlake.llm.shard_balance import balance_shards
+from ledgerlake.llm.suffix_array_dedup import remove_repeated_bytes
 from ledgerlake.llm.substring_dedup import remove_repeats
 
 
@@ -62,3 +63,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 13-word runs of documents with smaller ids."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur more than once."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), window=200)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
