@@ -2,7 +2,7 @@
 
 Finding repeats means comparing every part of every document with all others. A
 row per part would cost far more than the parts themselves, so documents travel in
-batches: one row holds a few megabytes of text. A batch sends each group the keys
+batches: one row holds some megabytes of text. A batch sends each group the keys
 it has, once however often it has them, and gets one bit back for each.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import stored
 
 #: UTF-8 bytes of text in a batch; a longer document has a batch of its own.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Stands for a NULL doc_id, which so counts as the smallest.
 NO_ID = np.iinfo(np.int64).min
 #: Bytes of a hash that are sent.

@@ -22,7 +22,7 @@ from ledgerlake.llm.common import stored
 from ledgerlake.llm.hashing import BYTE_VALUES, RunHashes
 
 #: Suffixes in a group, about.
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 2_000_000
 #: Longest prefix in words, and counters for the prefixes of each length.
 PREFIX_WORDS, SLOTS = 3, 4096
 

@@ -28,7 +28,7 @@ K = 32
 #: Window starts that are hashed at once.
 BLOCK = 1 << 20
 #: Runs that are compared in one group, and bytes in a shard, about.
-GROUP_RUNS, SHARD_BYTES = 2_000_000, 4 << 20
+GROUP_RUNS, SHARD_BYTES = 1_000_000, 2 << 20
 #: What a batch is told of a run: it occurs again; its bytes are wanted.
 REPEATED, WANTED = 1, 2
 #: Parts the runs in a shard; UTF-8 has no such byte.
