@@ -8,7 +8,9 @@ it has, once however often it has them, and gets one bit back for each.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -63,6 +65,11 @@ def unpack(batch) -> tuple[np.ndarray, np.ndarray, bytes]:
     return np.asarray(batch.doc_ids), np.concatenate([[0], np.cumsum(batch.sizes)]), text
 
 
+def text_keys(text: bytes, bounds: np.ndarray) -> list[bytes]:
+    """The key of each text, as ``common.text_key`` gives it."""
+    return [hashlib.md5(text[a:b]).digest() for a, b in pairwise(bounds.tolist())]
+
+
 def short_keys(keys: np.ndarray) -> bytes:
     """The upper bytes of 64-bit keys, one key after another."""
     return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()

@@ -112,6 +112,11 @@ def _covered() -> Column:
         F.col("place") - left, F.col("place") - left + F.col("n") - 1))))
 
 
+def row_key() -> Column:
+    """Digest of doc_id and text; equal rows share it."""
+    return F.unhex(F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")))))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items and covered words of every row of ``documents``.
 
@@ -132,8 +137,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.transform(F.concat(*found), lambda p: _around(words, p))
 
     nothing = F.array().cast("array<struct<print:long,place:int,before:int,words:array<long>>>")
-    key = F.unhex(F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")))))
-    scanned = stored(documents.select("doc_id", key.alias("row_key"), let(
+    scanned = stored(documents.select("doc_id", row_key().alias("row_key"), let(
         word_hashes(F.col("text")), lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             (candidates(words) if known else nothing).alias("found"))).alias("scan"))
@@ -147,3 +151,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (scanned.drop("found").join(hits, "row_key", "left")
             .withColumn("hit_words", F.coalesce("hit_words", F.array().cast("array<int>")))
             .withColumn("items", F.coalesce("items", F.array().cast("array<string>"))))
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that share ten consecutive words, or a whole shorter item, with ``benchmark``."""
+    hit = (find_contamination(documents, benchmark).filter(F.size("hit_words") > 0)
+           .select(F.col("row_key").alias("_hit_key")).distinct())
+    return (documents.withColumn("_key", row_key())
+            .join(stored(hit, "contaminated"), F.col("_key") == F.col("_hit_key"), "left_anti").drop("_key"))

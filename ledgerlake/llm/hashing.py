@@ -52,3 +52,25 @@ class RunHashes:
         """Of every run of ``length`` units, by start."""
         count = max(0, len(self._sums) - length)
         return mix((self._sums[length:] - self._sums[:count]) * self._inverse[:count])
+
+
+def find_words(text: bytes, bounds: np.ndarray, values: np.ndarray = BYTE_VALUES,
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, text and hash of every word: a run without ASCII white space.
+
+    ``text`` joins several texts, which start at ``bounds``; its last bound is its
+    end. ``values`` has a number for each byte.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    first = bounds[:-1][bounds[:-1] < len(data)]
+    opens[first] = inside[first]  # adjacent texts do not share a word
+    start = np.flatnonzero(opens)
+    closes = ~inside
+    closes[first] = True
+    gaps = np.append(np.flatnonzero(closes), len(data))
+    end = gaps[np.searchsorted(gaps, start, side="right")]
+    document = np.searchsorted(bounds, start, side="right") - 1
+    return start, end, document, RunHashes(values[data]).of(start, end)

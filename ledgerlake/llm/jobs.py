@@ -16,6 +16,7 @@ from ledgerlake.llm.common import read_table
 from ledgerlake.llm.decontamination import find_contamination
 from ledgerlake.llm.line_quality import held_out, with_quality
 from ledgerlake.llm.main_text import with_main_text
+from ledgerlake.llm.near_dedup import near_duplicates
 from ledgerlake.llm.sequence_packing import pack_documents
 from ledgerlake.llm.shard_balance import balance_shards
 from ledgerlake.llm.suffix_array_dedup import remove_repeated_bytes
@@ -69,3 +70,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 200-byte strings that occur more than once."""
     cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), window=200)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near duplicates among all documents, and which document of each is kept."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")

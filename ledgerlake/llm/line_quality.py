@@ -222,3 +222,8 @@ def with_quality(documents: DataFrame, labels: DataFrame, name: str = "score") -
     get equal scores; an empty table stays empty.
     """
     return documents.withColumn(name, quality_score(F.col("text"), fit_quality(documents, labels)))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``documents`` that score at least 0.5."""
+    return with_quality(documents, labels, "_quality").filter("_quality >= 0.5").drop("_quality")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import KEY_BYTES, NO_ID, each_batch, long_keys, pack_batches, short_keys, unpack, with_replies
 from ledgerlake.llm.common import stored
-from ledgerlake.llm.hashing import BYTE_VALUES, RunHashes
+from ledgerlake.llm.hashing import RunHashes, find_words
 
 #: Suffixes in a group, about.
 GROUP_SUFFIXES = 2_000_000
@@ -27,23 +27,6 @@ GROUP_SUFFIXES = 2_000_000
 PREFIX_WORDS, SLOTS = 3, 4096
 
 
-def find_words(text: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, document and hash of every word: a run without ASCII white space."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    first = bounds[:-1][bounds[:-1] < len(data)]
-    opens[first] = inside[first]  # adjacent texts do not share a word
-    start = np.flatnonzero(opens)
-    closes = ~inside
-    closes[first] = True
-    gaps = np.append(np.flatnonzero(closes), len(data))
-    end = gaps[np.searchsorted(gaps, start, side="right")]
-    document = np.searchsorted(bounds, start, side="right") - 1
-    return start, end, document, RunHashes(BYTE_VALUES[data]).of(start, end)
-
-
 class Suffixes:
     """The suffixes of a batch that are at least a window long."""
 

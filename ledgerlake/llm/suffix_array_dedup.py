@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import (
-    NO_ID, each_batch, grouped, long_keys, pack_batches, short_keys, unpack, with_replies)
-from ledgerlake.llm.common import stored
+    NO_ID, each_batch, grouped, long_keys, pack_batches, short_keys, text_keys, unpack, with_replies)
+from ledgerlake.llm.common import stored, text_key
 from ledgerlake.llm.hashing import BYTE_VALUES, RunHashes
 from ledgerlake.llm.suffix_array import common_prefixes, suffix_array
 
@@ -133,8 +133,8 @@ def repeated_windows(data: np.ndarray, window: int) -> np.ndarray:
 def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
     """Removes every byte in a string of ``window`` bytes that starts anywhere else too.
 
-    Returns doc_id, kept (the remaining UTF-8 bytes), n_bytes, n_removed and n_spans
-    (maximal removed stretches) for every row of ``documents``. Matches lie within a
+    Returns doc_id, kept (the remaining UTF-8 bytes), n_bytes, n_removed, n_spans
+    (maximal removed stretches) and text_key (of the input) for every row of ``documents``. Matches lie within a
     document, may overlap, and are judged on the input; all copies go, repeated rows
     too. A NULL text counts as empty; shorter texts stay whole. Other columns are
     ignored.
@@ -208,8 +208,30 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
             kept.append(rest[at:at + size])
             at += size
         yield pd.DataFrame({"doc_id": runs.doc_ids, "kept": kept, "n_bytes": sizes, "n_removed": removed,
-                            "n_spans": spans})
+                            "n_spans": spans, "text_key": text_keys(runs.text, runs.bounds)})
 
     cleaned = each_batch(with_replies(informed, found, ["shard", "bits"], "found"), remove,
-                         "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+                         "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, text_key binary")
     return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(int(NO_ID))))
+
+
+def with_unique_text(documents: DataFrame, window: int = 200) -> DataFrame:
+    """``documents`` whose texts have lost all repeated strings of ``window`` bytes.
+
+    Characters that a removal cuts through go too. A column n_chars is brought up to
+    date, others stay as they are; NULL texts become empty.
+    """
+
+    @F.pandas_udf("string")
+    def decode(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: data.decode(errors="ignore"))
+
+    cleaned = (remove_repeated_bytes(documents, window)
+               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "kept")
+               .dropDuplicates(["_id", "_key"]))
+    joined = (documents.withColumn("_own_key", text_key(F.col("text"))).drop("text")
+              .join(cleaned, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own_key") == F.col("_key")))
+              .withColumn("text", decode("kept")))
+    if "n_chars" in documents.columns:
+        joined = joined.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return joined.select(documents.columns)
