@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import exact_money, round_money
+from ledgerlake.functions.money import add_large, exact_money, large_money, money_sum, money_total, round_money
 from ledgerlake.functions.rules import (
     health_score,
     outstanding_principal,
@@ -59,7 +59,7 @@ def account_stats(accounts: DataFrame) -> DataFrame:
     """Per customer: account count, exact balance total and sorted type/branch sets."""
     return (accounts.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("num_accounts"),
-                 F.sum(exact_money("balance")).alias("_balance"),
+                 money_total("balance").alias("_balance"),
                  F.sort_array(F.collect_set("account_type")).alias("account_types"),
                  F.sort_array(F.collect_set("branch_code")).alias("branch_codes")))
 
@@ -77,10 +77,12 @@ def transaction_stats(transactions: DataFrame, accounts: DataFrame) -> DataFrame
     owners = accounts.select("account_id", "customer_id")
     per_group = (transactions.groupBy("account_id", "merchant", "category")
                  .agg(F.count(F.lit(1)).alias("_n"),
-                      F.sum(exact_money("amount")).alias("_spent")))
+                      F.sum(exact_money("amount")).alias("_spent"),
+                      F.sum(large_money("amount")).alias("_large")))
     owned = per_group.join(owners, "account_id")
     return (owned.groupBy("customer_id")
             .agg(F.sum("_n").alias("total_transactions"), F.sum("_spent").alias("_spent"),
+                 F.sum("_large").alias("_large"),
                  F.count_distinct("merchant").alias("unique_merchants"),
                  F.count_distinct("category").alias("unique_categories")))
 
@@ -90,23 +92,24 @@ def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFr
     """One profile row per silver customer."""
     acc = account_stats(accounts)
     txn = transaction_stats(transactions, accounts)
-    joined = (customers.join(acc, "customer_id", "left").join(txn, "customer_id", "left")
-              .withColumn("_n", F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long"))
-              .withColumn("_micro", (F.col("_spent") * 1000000).cast("long")))
-    total_balance = round_money(F.coalesce(F.col("_balance"), F.lit(0).cast("decimal(38,6)")))
-    spent = F.coalesce(F.col("_spent"), F.lit(0).cast("decimal(38,6)"))
-    n = F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")
-    # Mean rounded half up to cents in integer micro-units, so that no
-    # intermediate decimal rounding can shift a mean across a half cent.
-    avg_cents = F.expr("div(2 * _micro + _n * 10000, 2 * _n * 10000)")
-    avg = F.when(n > 0, avg_cents / 100.0).otherwise(F.lit(0.0))
+    joined = customers.join(acc, "customer_id", "left").join(txn, "customer_id", "left")
+    total_balance = F.coalesce("_balance", F.lit(0.0))
+    n = F.coalesce("total_transactions", F.lit(0)).cast("long")
+    # Mean rounded half up to cents in whole micro-units, so that no intermediate
+    # decimal rounding can shift a mean across a half cent.
+    whole = "decimal(38,0)"
+    step = (n * 20000).cast(whole)
+    twice = (F.coalesce("_spent", F.lit(0)) * 1000000).cast(whole) * 2 + (n * 10000).cast(whole)
+    exact_mean = ((twice - twice % step) / step).cast("double") / 100.0
+    avg = (F.when(n == 0, 0.0).when(F.col("_large").isNull(), exact_mean)
+           .otherwise(add_large("_spent", "_large") / n))
     return joined.select(
         *RAW_COLUMNS["customers"],
         F.coalesce(F.col("num_accounts"), F.lit(0)).cast("long").alias("num_accounts"),
         total_balance.alias("total_balance"),
         F.col("account_types"), F.col("branch_codes"),
         n.alias("total_transactions"),
-        round_money(spent).alias("total_spent"),
+        F.coalesce(add_large(round_money("_spent"), "_large"), F.lit(0.0)).alias("total_spent"),
         avg.alias("avg_transaction_value"),
         F.coalesce(F.col("unique_merchants"), F.lit(0)).cast("long").alias("unique_merchants"),
         F.coalesce(F.col("unique_categories"), F.lit(0)).cast("long").alias("unique_categories"),
@@ -118,9 +121,9 @@ def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFr
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per loan: unrounded exact sums of paid, principal and interest, and count."""
     return (payments.groupBy("loan_id")
-            .agg(F.sum(exact_money("amount_paid")).alias("_paid"),
-                 F.sum(exact_money("principal_component")).alias("_principal"),
-                 F.sum(exact_money("interest_component")).alias("_interest"),
+            .agg(money_sum("amount_paid").alias("_paid"),
+                 money_sum("principal_component").alias("_principal"),
+                 money_sum("interest_component").alias("_interest"),
                  F.count(F.lit(1)).alias("num_payments")))
 
 
@@ -155,7 +158,7 @@ def txn_summary(transactions: DataFrame, as_of=None) -> DataFrame:
     """Count and exact total per (transaction_type, category); NULL type is a group."""
     return (transactions.groupBy("transaction_type", "category")
             .agg(F.count(F.lit(1)).alias("txn_count"),
-                 round_money(F.sum(exact_money("amount"))).alias("total_amount"))
+                 money_total("amount").alias("total_amount"))
             .withColumn("data_refresh_date", _as_of(as_of))
             .select(*TXN_SUMMARY_COLUMNS))
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import exact_money, round_money
+from ledgerlake.functions.money import add_large, exact_money, large_money, money_total
 from ledgerlake.functions.parsing import date_format_class, parse_date, short_date_to_iso as iso
 from ledgerlake.functions.parsing import utc_date
 from ledgerlake.operators.cleanse import SPECS, classify
@@ -122,10 +122,24 @@ SHORT_DATE_TO_ISO_SQL = (
 
 # ---------------------------------------------------------------- referential checks
 
+# Parts that the transactions of one account are dealt to when they are shuffled.
+ORPHAN_SALTS = 16
+
+
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver transactions whose account_id matches no silver account exactly."""
+    """Silver transactions whose account_id matches no silver account exactly.
+
+    The accounts that transactions name are reduced to distinct ids before they are
+    compared with the accounts that exist, so a busy account is one row there. The
+    transactions then meet the short list of unknown ids, in a join that Spark
+    broadcasts when the list measures small; the key is salted for when it does not.
+    """
     s = _silver(spark, data_dir, "transactions", "accounts")
-    return (s["transactions"].join(s["accounts"].select("account_id"), "account_id", "left_anti")
+    unknown = (s["transactions"].select("account_id").distinct()
+               .join(s["accounts"].select("account_id"), "account_id", "left_anti")
+               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ORPHAN_SALTS - 1)))))
+    salted = s["transactions"].withColumn("salt", F.pmod(F.hash("transaction_id"), F.lit(ORPHAN_SALTS)))
+    return (salted.join(unknown, ["account_id", "salt"], "left_semi")
             .select("transaction_id", "account_id", "transaction_date", "amount"))
 
 
@@ -285,14 +299,14 @@ def health_score_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_customer_360(spark, data_dir)
             .groupBy("country", "financial_health_score")
             .agg(F.count(F.lit(1)).alias("customers"),
-                 round_money(F.sum(exact_money("total_balance"))).alias("total_balance")))
+                 money_total("total_balance").alias("total_balance")))
 
 
 def risk_flag_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans and outstanding principal per (borrower country, risk_flag)."""
     return (_loan_risk(spark, data_dir).groupBy("country", "risk_flag")
             .agg(F.count(F.lit(1)).alias("loans"),
-                 round_money(F.sum(exact_money("outstanding_principal")))
+                 money_total("outstanding_principal")
                  .alias("outstanding_principal")))
 
 
@@ -300,8 +314,8 @@ def loan_portfolio_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, principal lent, principal outstanding and mean repayment ratio per type/status."""
     return (_loan_risk(spark, data_dir).groupBy("loan_type", "status")
             .agg(F.count(F.lit(1)).alias("loans"),
-                 round_money(F.sum(exact_money("principal_amount"))).alias("principal"),
-                 round_money(F.sum(exact_money("outstanding_principal"))).alias("outstanding"),
+                 money_total("principal_amount").alias("principal"),
+                 money_total("outstanding_principal").alias("outstanding"),
                  F.avg(F.col("repayment_ratio").cast("decimal(38,18)")).cast("double")
                  .alias("mean_repayment_ratio")))
 
@@ -337,14 +351,14 @@ def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return (t.filter(F.col("transaction_date").isNotNull())
             .groupBy(F.trunc("transaction_date", "month").alias("month"), "category")
             .agg(F.count(F.lit(1)).alias("txn_count"),
-                 round_money(F.sum(exact_money("amount"))).alias("total_amount")))
+                 money_total("amount").alias("total_amount")))
 
 
 def top_merchants_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k merchants with the highest total amount (ties by merchant)."""
     t = _silver(spark, data_dir, "transactions")["transactions"]
     per_merchant = (t.groupBy("merchant")
-                    .agg(round_money(F.sum(exact_money("amount"))).alias("total_amount"),
+                    .agg(money_total("amount").alias("total_amount"),
                          F.count(F.lit(1)).alias("txn_count")))
     top = per_merchant.orderBy(F.col("total_amount").desc(), F.col("merchant").asc()).limit(k)
     w = Window.orderBy(F.col("total_amount").desc(), F.col("merchant").asc())
@@ -363,15 +377,16 @@ def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     per_acct = (s["transactions"].filter(F.col("transaction_date").isNotNull())
                 .groupBy("account_id", F.trunc("transaction_date", "month").alias("month"),
                          "merchant")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(exact_money("amount")).alias("amt")))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(exact_money("amount")).alias("amt"),
+                     F.sum(large_money("amount")).alias("large")))
     owners = s["accounts"].select("account_id", "customer_id") \
         .join(s["customers"].select("customer_id"), "customer_id", "left_semi")
     per_merchant = (per_acct.join(owners, "account_id")
                     .groupBy("customer_id", "month", "merchant")
-                    .agg(F.sum("n").alias("n"), F.sum("amt").alias("amt")))
+                    .agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"), F.sum("large").alias("large")))
     return (per_merchant.groupBy("customer_id", "month")
             .agg(F.sum("n").cast("long").alias("txn_count"),
-                 round_money(F.sum("amt")).alias("total_amount"),
+                 add_large(F.round(F.sum("amt"), 2), F.sum("large")).alias("total_amount"),
                  F.count(F.lit(1)).alias("unique_merchants")))
 
 
@@ -381,7 +396,7 @@ def payment_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return (s["loan_payments"].join(s["loans"].select("loan_id", "loan_type"), "loan_id", "left")
             .groupBy("loan_type", "payment_status")
             .agg(F.count(F.lit(1)).alias("payments"),
-                 round_money(F.sum(exact_money("amount_paid"))).alias("amount_paid")))
+                 money_total("amount_paid").alias("amount_paid")))
 
 
 def account_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,8 +405,7 @@ def account_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (a.groupBy("currency", "status")
             .agg(F.count(F.lit(1)).alias("accounts"),
                  F.count_if(F.col("balance").isNull()).alias("null_balances"),
-                 round_money(F.coalesce(F.sum(exact_money("balance")),
-                                        F.lit(0).cast("decimal(38,6)"))).alias("total_balance")))
+                 F.coalesce(money_total("balance"), F.lit(0.0)).alias("total_balance")))
 
 
 def branch_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,8 +414,7 @@ def branch_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (a.groupBy("branch_code")
             .agg(F.count(F.lit(1)).alias("accounts"),
                  F.count_distinct("customer_id").alias("customers"),
-                 round_money(F.coalesce(F.sum(exact_money("balance")),
-                                        F.lit(0).cast("decimal(38,6)"))).alias("total_balance")))
+                 F.coalesce(money_total("balance"), F.lit(0.0)).alias("total_balance")))
 
 
 def interactions_import(spark: SparkSession, data_dir: str) -> DataFrame:

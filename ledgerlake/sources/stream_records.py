@@ -23,12 +23,17 @@ STREAM_SCHEMA = StructType([
 
 
 def is_json_object(payload) -> Column:
-    """True when the text is one complete JSON object (surrounding blanks allowed)."""
+    """True when the text is one complete JSON object (surrounding blanks allowed).
+
+    Wrapped in brackets it has to be a strict JSON array of one element, which
+    rejects trailing text and further objects. The strict parser also rejects
+    repeated field names, which JSON allows; such objects are recognised by them.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
-    # json_object_keys is NULL for invalid JSON and for arrays or bare values;
-    # the shape check rejects a valid object followed by trailing text.
-    return F.coalesce(F.json_object_keys(p).isNotNull()
-                      & p.rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.lit(False))
+    wrapped = F.concat(F.lit("["), p, F.lit("]"))
+    keys = F.json_object_keys(p)
+    strict = F.try_parse_json(wrapped).isNotNull() | (F.size(F.array_distinct(keys)) < F.size(keys))
+    return F.coalesce(p.rlike(r"^\s*\{") & (F.json_array_length(wrapped) == 1) & strict, F.lit(False))
 
 
 def payload_error_type(payload) -> Column:
@@ -39,10 +44,15 @@ def payload_error_type(payload) -> Column:
 
 
 def stream_records_as_raw_transactions(records: DataFrame) -> DataFrame:
-    """Raw transaction rows from the records whose payload is a JSON object."""
-    fields = raw_schema("transactions")
-    parsed = F.from_json(F.col("payload"), fields)
-    return (records
-            .filter(is_json_object("payload"))
-            .select(*[parsed[c].alias(c) for c in RAW_COLUMNS["transactions"]],
-                    utc_date("arrival_ts").alias("ingest_date")))
+    """Raw transaction rows from the records whose payload is a JSON object.
+
+    ``records`` has payload and either arrival_ts or, as landed records do, the
+    ingest_date taken from it.
+    """
+    arrived = F.col("ingest_date") if "ingest_date" in records.columns else utc_date("arrival_ts")
+    # An array of one object that is exploded: Spark keeps the parsed record in a
+    # step of its own instead of parsing the text anew for every field.
+    parsed = F.array(F.from_json("payload", raw_schema("transactions")))
+    return (records.filter(is_json_object("payload"))
+            .select(F.explode(parsed).alias("r"), arrived.alias("ingest_date"))
+            .select(*[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS["transactions"]], "ingest_date"))
