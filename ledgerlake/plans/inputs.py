@@ -15,22 +15,26 @@ def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_rows(spark: SparkSession, data_dir: str, entity: str, with_stream: bool = True,
-             ingest_to: str | None = None) -> DataFrame:
+             ingest_to: str | None = None, streamed: DataFrame | None = None) -> DataFrame:
     """Raw rows of an entity; transactions also take the parsed stream records.
 
+    ``streamed`` are the stream records to take, such as those of a landing area; by
+    default, those of the table.
     ``ingest_to`` keeps only drops up to that date (inclusive).
     """
     df = read_raw(spark, data_dir, entity)
     if entity == "transactions" and with_stream:
-        df = df.unionByName(stream_records_as_raw_transactions(stream_records(spark, data_dir)))
+        records = stream_records(spark, data_dir) if streamed is None else streamed
+        df = df.unionByName(stream_records_as_raw_transactions(records))
     if ingest_to is not None:
         df = df.filter(F.col("ingest_date") <= F.lit(ingest_to).cast("date"))
     return df
 
 
 def silver_frames(spark: SparkSession, data_dir: str, ingest_to: str | None = None,
-                  entities=ENTITIES, with_stream: bool = True) -> dict[str, DataFrame]:
+                  entities=ENTITIES, with_stream: bool = True,
+                  streamed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Cleansed (not yet persisted) silver rows of the requested entities."""
     return {e: cleanse(raw_rows(spark, data_dir, e, with_stream=with_stream,
-                                ingest_to=ingest_to), SPECS[e])
+                                ingest_to=ingest_to, streamed=streamed), SPECS[e])
             for e in entities}

@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlake-checkpoints-")
     sc.setCheckpointDir(local)
     return local
@@ -66,29 +68,6 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p)) if s.isDirectory()]
 
-    def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self.path(p), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, p: str) -> str | None:
-        if not self.exists(p):
-            return None
-        stream = self.fs.open(self.path(p))
-        try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
 
 class TableStore:
     """Versioned Parquet tables under one root folder."""
@@ -180,3 +159,19 @@ class TableStore:
             return None
         df = self._open(path, schema)
         return df.select(*columns) if columns else df
+
+    def write_batch(self, df: DataFrame, layer: str, table: str, batch_id: int) -> DataFrame:
+        """Write what one micro-batch adds to a table, and read it back.
+
+        Each batch has a folder of its own, which a replay of the batch replaces, so
+        the cost does not grow with what earlier batches wrote.
+        """
+        path = f"{self.table_dir(layer, table)}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read_batches(self, layer: str, table: str, schema: str) -> DataFrame:
+        """All that micro-batches have added to a table; no rows before the first one."""
+        if not self._fs.list_dirs(self.table_dir(layer, table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.table_dir(layer, table)}/batch=*")

@@ -1,6 +1,12 @@
+import datetime as dt
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlake.plans import monitoring, scores, streams
+from ledgerlake.plans import monitoring, scores, silver, streams
+from ledgerlake.streaming import ingest, jobs
+from ledgerlake.workspace import TableStore, new_work_dir
 from tests.compare import assert_same, rows_of_spark
 
 SQL_CASES = [
@@ -28,17 +34,79 @@ def test_score_stream_equals_batch(spark, odd):
 def test_summary_over_several_micro_batches_matches_sql(spark, odd):
     """Records arrive as four files, one per micro-batch, so re-sent ids
     replace earlier winners across batches."""
-    from pyspark.sql import functions as F
-
-    from ledgerlake.streaming.jobs import txn_summary_stream
-    from ledgerlake.workspace import TableStore, new_work_dir
-
     work = new_work_dir(spark, "test-stream-batches")
     records = spark.read.parquet(f"{odd}/txn_stream_records.parquet")
     records.repartitionByRange(4, F.col("seq_no")).write.parquet(f"{work}/inbox")
     stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1)
               .parquet(f"{work}/inbox"))
     store = TableStore(spark, f"{work}/store")
-    txn_summary_stream(stream, store)
+    jobs.txn_summary_stream(stream, store)
     assert len(store._versions("stream", "txn_summary")) == 4
     assert_same(store.read("stream", "txn_summary"), odd, streams.STREAMING_TXN_SUMMARY_SQL)
+
+
+def _parts(spark, source, name, work, order):
+    """The table as a folder of several part files, in the given order of arrival."""
+    rows = spark.read.parquet(f"{source}/{name}.parquet")
+    rows.repartitionByRange(4, order).write.parquet(f"{work}/{name}.parquet")
+    return work
+
+
+@pytest.mark.parametrize("job,name", [
+    (streams.stream_ingest_transactions, "txn_stream_records"),
+    (streams.stream_ingest_restart, "txn_stream_records"),
+    (streams.stream_error_routing, "txn_stream_records"),
+    (streams.streaming_txn_summary, "txn_stream_records"),
+    (streams.failure_alarm_stream, "ops_events"), (streams.alarm_transitions_stream, "ops_events"),
+    (streams.score_stream, "prediction_files"), (streams.high_score_alarm_stream, "prediction_files")],
+    ids=lambda x: getattr(x, "__name__", ""))
+def test_a_folder_of_parts_gives_the_rows_of_one_file(spark, odd, job, name):
+    work = _parts(spark, odd, name, new_work_dir(spark, "test-parts"), F.monotonically_increasing_id())
+    assert rows_of_spark(job(spark, work)) == rows_of_spark(job(spark, odd))
+    empty = new_work_dir(spark, "test-empty")
+    spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    none = job(spark, empty)
+    assert none.count() == 0 and none.columns == job(spark, odd).columns
+
+
+def test_score_files_count_in_any_order(spark, odd):
+    work = _parts(spark, odd, "prediction_files", new_work_dir(spark, "test-order"), F.desc("created_ts"))
+    store = TableStore(spark, f"{work}/store")
+    jobs.score_files_stream(spark, work, store, max_files_per_trigger=1)
+    found = store.read_batches("stream", "score_summary", jobs.SCORE_SCHEMA).drop("created_ts")
+    assert rows_of_spark(found) == rows_of_spark(scores.score_summary(spark, odd))
+
+
+def test_landed_records_are_cleansed_like_the_table(spark, odd):
+    work = new_work_dir(spark, "test-landing")
+    ingest.land_records(ingest.landing_records_source(spark, odd), f"{work}/landing", f"{work}/checkpoint")
+    assert_same(silver.silver_transactions(spark, odd, landing=f"{work}/landing"), odd,
+                silver.SILVER_TRANSACTIONS_SQL)
+
+
+def test_streamed_alerts_equal_the_batch_alerts(spark, odd):
+    store = TableStore(spark, new_work_dir(spark, "test-alerts"))
+    jobs.failure_windows_stream(spark, odd, store)
+    got = spark.read.parquet(store.table_dir("stream", "failure_alerts"))
+    assert rows_of_spark(got.select("rule", "event_id", "message")) == rows_of_spark(
+        monitoring.failure_alerts(spark, odd).select("rule", "event_id", "message"))
+
+
+def test_ok_waits_for_the_watermark_and_never_parts_two_breaches(spark):
+    """Two adjacent windows with a made-up failure each arrive in separate micro-batches."""
+    def event(i, time, state):
+        return (str(i), dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc), json.dumps({
+            "source": "aws.glue", "detail-type": "Glue Job State Change", "time": time,
+            "detail": {"jobName": "j", "jobRunId": "r", "state": state}}))
+
+    work = new_work_dir(spark, "test-transitions")
+    store = TableStore(spark, f"{work}/store")
+    seen = []
+    for i, (time, state) in enumerate([("2024-05-01T10:01:00Z", "FAILED"), ("2024-05-01T10:06:00Z", "FAILED"),
+                                       ("2024-05-01T10:12:00Z", "SUCCEEDED"), ("2024-05-01T14:00:00Z", "SUCCEEDED")]):
+        spark.createDataFrame([event(i, time, state)], "event_id string, received_ts timestamp, body string") \
+            .coalesce(1).write.mode("append").parquet(f"{work}/ops_events.parquet")
+        jobs.failure_windows_stream(spark, work, store)
+        seen.append([(f"{r.transition_ts:%H:%M}", r.state) for r in
+                     jobs.alarm_transitions_table(store).orderBy("transition_ts").collect()])
+    assert seen == [[("10:00", "ALARM")]] * 3 + [[("10:00", "ALARM"), ("10:10", "OK")]]
