@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleanse import SPECS, cleanse
-from ledgerlake.sources.raw import ENTITIES, load_table, read_raw
+from ledgerlake.sources.raw import ENTITIES, load_table, read_raw, read_raw_csv
 from ledgerlake.sources.stream_records import stream_records_as_raw_transactions
 
 
@@ -15,14 +15,16 @@ def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_rows(spark: SparkSession, data_dir: str, entity: str, with_stream: bool = True,
-             ingest_to: str | None = None, streamed: DataFrame | None = None) -> DataFrame:
+             ingest_to: str | None = None, streamed: DataFrame | None = None,
+             csv_root: str | None = None) -> DataFrame:
     """Raw rows of an entity; transactions also take the parsed stream records.
 
     ``streamed`` are the stream records to take, such as those of a landing area; by
-    default, those of the table.
+    default, those of the table. With ``csv_root``, the entity is read from the daily
+    CSV drops below that folder.
     ``ingest_to`` keeps only drops up to that date (inclusive).
     """
-    df = read_raw(spark, data_dir, entity)
+    df = read_raw(spark, data_dir, entity) if csv_root is None else read_raw_csv(spark, csv_root, entity)
     if entity == "transactions" and with_stream:
         records = stream_records(spark, data_dir) if streamed is None else streamed
         df = df.unionByName(stream_records_as_raw_transactions(records))
@@ -33,8 +35,10 @@ def raw_rows(spark: SparkSession, data_dir: str, entity: str, with_stream: bool
 
 def silver_frames(spark: SparkSession, data_dir: str, ingest_to: str | None = None,
                   entities=ENTITIES, with_stream: bool = True,
-                  streamed: DataFrame | None = None) -> dict[str, DataFrame]:
+                  streamed: DataFrame | None = None,
+                  csv_root: str | None = None) -> dict[str, DataFrame]:
     """Cleansed (not yet persisted) silver rows of the requested entities."""
     return {e: cleanse(raw_rows(spark, data_dir, e, with_stream=with_stream,
-                                ingest_to=ingest_to, streamed=streamed), SPECS[e])
+                                ingest_to=ingest_to, streamed=streamed,
+                                csv_root=csv_root), SPECS[e])
             for e in entities}

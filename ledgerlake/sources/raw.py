@@ -30,6 +30,13 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
 ENTITIES = tuple(RAW_COLUMNS)
 
 
+# Quoted values may hold quotes (doubled), commas and line breaks, and keep their
+# blanks; an empty text is quoted, a missing value is not.
+CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What a quoted empty text is read as, to tell it from a missing value.
+_EMPTY_TEXT = "\u0001"
+
+
 def raw_schema(entity: str, with_ingest_date: bool = False) -> StructType:
     fields = [StructField(c, StringType(), True) for c in RAW_COLUMNS[entity]]
     if with_ingest_date:
@@ -42,6 +49,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def bind_by_position(df: DataFrame, entity: str) -> DataFrame:
     """Rename the first columns to the entity's names by position, as text,
     and keep ``ingest_date`` as a date."""
@@ -70,8 +82,10 @@ def read_raw_csv(spark: SparkSession, root: str, entity: str,
     df = (spark.read.schema(schema)
           .option("header", True)
           .option("mode", "PERMISSIVE")
+          .options(**CSV_FORMAT, multiLine=True, emptyValue=_EMPTY_TEXT)
           .option("basePath", root)
           .csv(f"{root.rstrip('/')}/ingest_date=*/{entity}.csv"))
+    df = df.replace(_EMPTY_TEXT, "")
     if ingest_from is not None:
         df = df.filter(F.col("ingest_date") >= F.lit(ingest_from).cast("date"))
     if ingest_to is not None:

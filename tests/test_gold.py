@@ -1,6 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import marts
 from ledgerlake.plans import gold
+from ledgerlake.sources.raw import RAW_COLUMNS
+from ledgerlake.workspace import TableStore, new_work_dir
 from tests.compare import assert_same
 
 CASES = [
@@ -13,3 +17,32 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_mart_matches_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_amounts_of_any_size_are_summed(spark):
+    """Made-up transactions: one group holds 1e33, another a total of 5e12 with cents."""
+    rows = [("a", "huge", 1e33), ("a", "huge", 2.5), ("b", "large", 4999999999999.75), ("b", "large", 0.26)]
+    txn = spark.createDataFrame([(k, "m", c, v) for k, c, v in rows],
+                                "account_id string, merchant string, category string, amount double")
+    totals = {r.category: r.total_amount for r in
+              marts.txn_summary(txn.withColumn("transaction_type", F.lit("debit"))).collect()}
+    assert totals == {"huge": 1e33, "large": 5000000000000.01}
+    accounts = spark.createDataFrame([("a", "A", "t", "x", 1e33), ("b", "B", "t", "x", 1.0)],
+                                     "account_id string, customer_id string, account_type string, "
+                                     "branch_code string, balance double")
+    customers = spark.createDataFrame([("A",), ("B",)], "customer_id string")
+    for c in RAW_COLUMNS["customers"][1:]:
+        customers = customers.withColumn(c, F.lit(None).cast("string"))
+    got = {r.customer_id: r for r in marts.customer_360(customers, accounts, txn).collect()}
+    assert got["A"].total_balance == 1e33 and got["A"].avg_transaction_value == 5e32
+    assert got["B"].avg_transaction_value == 2500000000000.01
+
+
+def test_an_empty_category_is_upserted_once(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-empty-key"))
+    build = spark.createDataFrame([("debit", "", 1, 1.0, None), ("debit", None, 1, 2.0, None)],
+                                  gold.mart_schema("txn_summary"))
+    for _ in range(2):
+        gold.upsert_mart(store, "txn_summary", build)
+    rows = gold.read_gold(store, "txn_summary").collect()
+    assert sorted((str(r.category), r.total_amount) for r in rows) == [("", 1.0), ("None", 2.0)]

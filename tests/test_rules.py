@@ -101,21 +101,3 @@ def test_file_sync_moves_only_changes(spark):
     got = sorted((r.listing_date.day, r.path, r.action) for r in transfers(listing).collect())
     assert got == [(1, "/a.csv", "new"), (2, "/b.csv", "new"), (3, "/a.csv", "changed"),
                    (4, "/B.csv", "new"), (5, "/a.csv", "changed")]
-
-
-def test_daily_sync_with_manifest_equals_whole_history(spark, sf0001):
-    from ledgerlake.sources.landing_sync import sync_day
-    from ledgerlake.sources.raw import load_table
-
-    listing = load_table(spark, sf0001, "landing_listing")
-    expected = sorted(map(tuple, transfers(listing).collect()), key=str)
-    days = sorted(r.listing_date for r in listing.select("listing_date").distinct().collect())
-    manifest, moved = None, []
-    for day in days:
-        today = sync_day(listing.filter(F.col("listing_date") == F.lit(day)), manifest)
-        rows = today.collect()
-        moved.extend(map(tuple, rows))
-        batch = spark.createDataFrame(rows, today.schema)
-        manifest = batch if manifest is None else manifest.unionByName(batch)
-        manifest = manifest.cache()
-    assert sorted(moved, key=str) == expected

@@ -1,20 +1,29 @@
 """Raw CSV drops read back exactly as delivered, bound by position."""
 
+import datetime as dt
+import uuid
+
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import lowercase_columns
-from ledgerlake.sources.raw import RAW_COLUMNS, read_raw, read_raw_csv
-from ledgerlake.workspace import new_work_dir
+from ledgerlake.plans import pipeline
+from ledgerlake.sources.catalog import register_table
+from ledgerlake.sources.landing_sync import sync_all_days
+from ledgerlake.sources.raw import CSV_FORMAT, RAW_COLUMNS, read_raw, read_raw_csv
+from ledgerlake.workspace import TableStore, new_work_dir
+from tests.compare import assert_same
 
 
 def test_csv_drops_round_trip_with_position_binding(spark, odd):
     raw = read_raw(spark, odd, "accounts")
+    # made-up rows with everything that CSV has to quote
+    raw = raw.unionByName(raw.limit(9).withColumn("status", F.lit('a "b", \n c\t ')).withColumn("currency", F.lit("")))
     root = new_work_dir(spark, "test-csv-drops")
     # header names differ from the schema on purpose: columns bind by position
     renamed = raw.toDF(*[f"col{i}" for i in range(len(RAW_COLUMNS["accounts"]))], "ingest_date")
     (renamed.repartition("ingest_date").write.partitionBy("ingest_date")
-     .option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(root))
+     .option("header", True).options(**CSV_FORMAT).csv(root))
     # daily drops are named <entity>.csv inside each ingest_date folder
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path
@@ -27,9 +36,7 @@ def test_csv_drops_round_trip_with_position_binding(spark, odd):
     back = read_raw_csv(spark, root, "accounts")
     key = RAW_COLUMNS["accounts"] + ("ingest_date",)
     got = sorted(map(tuple, back.select(*key).collect()), key=str)
-    # an empty CSV field reads back as NULL, so empty text is expected as NULL
-    want = sorted((tuple(None if v == "" else v for v in r)
-                   for r in raw.select(*key).collect()), key=str)
+    want = sorted(map(tuple, raw.select(*key).collect()), key=str)
     assert len(got) == len(want)
     assert got == want
     pruned = read_raw_csv(spark, root, "accounts", ingest_to="2023-01-01")
@@ -44,3 +51,31 @@ def test_lowercase_columns():
             return list(names)
 
     assert lowercase_columns(Frame()) == ["customer_id", "balance"]
+
+
+def test_inventory_after_daily_syncs(spark, odd):
+    assert_same(pipeline.raw_area_inventory(spark, odd), odd, pipeline.RAW_AREA_INVENTORY_SQL)
+    assert_same(pipeline.changed_file_sync(spark, odd), odd, pipeline.CHANGED_FILE_SYNC_SQL)
+
+
+def test_changed_vanished_and_returning_files(spark):
+    """Made-up listings: a changes, b vanishes and returns unchanged, c vanishes for good."""
+    rows = [(1, "a", 1), (1, "b", 1), (1, "c", 1), (2, "a", 2), (3, "a", 2), (3, "b", 1)]
+    listing = spark.createDataFrame(
+        [(dt.date(2024, 1, d), p, s, dt.datetime(2024, 1, s)) for d, p, s in rows],
+        "listing_date date, path string, size_bytes bigint, modified_ts timestamp")
+    store = TableStore(spark, new_work_dir(spark, "test-sync"))
+    for _ in range(2):  # a repeated sync moves nothing
+        sync_all_days(store, listing.filter("listing_date >= '2024-01-01'"))
+        held = store.read("bronze", "raw_files").orderBy("path").collect()
+        assert [(r.path, r.size_bytes, r.first_synced.day, r.last_synced.day, r.versions) for r in held] == [
+            ("a", 2, 1, 2, 2), ("b", 1, 1, 1, 1), ("c", 1, 1, 1, 1)]
+        listing = listing.filter("listing_date = '2024-01-03'")
+
+
+def test_managed_tables_are_left_alone(spark):
+    name = f"managed_{uuid.uuid4().hex[:8]}"
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="managed"):
+        register_table(spark, "default", name, "/nowhere", None)
+    assert spark.table(name).count() == 3
