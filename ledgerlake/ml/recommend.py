@@ -2,18 +2,19 @@
 
 Interactions are counted per (user, offer) and fed to Spark ML's ALS in
 implicit-feedback mode (Hu, Koren and Volinsky, ICDM 2008). Text ids are
-mapped to dense integer ids with a distributed ``zipWithIndex`` over the
-sorted distinct ids, so no id dictionary is ever collected on the driver and
-the mapping is the same on every run.
+mapped to dense integer ids by their order, with DataFrame operations only: no id
+dictionary is collected on the driver, and the mapping is the same on every run.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
+from ledgerlake.workspace import new_work_dir
+
 INTERACTIONS_SCHEMA = StructType([
     StructField("user_id", StringType(), True),
     StructField("item_id", StringType(), True),
@@ -43,14 +44,23 @@ def read_interactions_csv(spark: SparkSession, path: str) -> DataFrame:
                                .option("mode", "DROPMALFORMED").csv(path))
 
 
-def index_ids(df: DataFrame, col: str, idx: str) -> DataFrame:
-    """Dense integer ids for the distinct values of ``col`` (sorted, deterministic)."""
-    spark = df.sparkSession
-    distinct = df.select(col).distinct().orderBy(col)
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    return spark.createDataFrame(indexed, StructType([
-        StructField(col, StringType(), False), StructField(idx, LongType(), False)])) \
-        .withColumn(idx, F.col(idx).cast("int"))
+def index_ids(df: DataFrame, col: str, idx: str, folder: str) -> DataFrame:
+    """Dense integer ids for the distinct values of ``col``, in their order.
+
+    The sorted distinct values are written once; each file's rows are then numbered
+    and shifted by the rows of the files before, so no task sees all values.
+    """
+    path = f"{folder}/distinct_{col}"
+    df.select(col).distinct().repartitionByRange(col).sortWithinPartitions(col).write.parquet(path)
+    values = df.sparkSession.read.parquet(path).withColumn("file", F.input_file_name())
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (values.groupBy("file").agg(F.count("*").alias("n"), F.min(col).alias("first"))
+              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    place = F.row_number().over(Window.partitionBy("file").orderBy(col)) - 1
+    indexed = (values.withColumn("place", place).join(starts, "file")
+               .select(col, (F.col("start") + F.col("place")).cast("int").alias(idx)))
+    indexed.write.parquet(f"{folder}/{idx}")
+    return df.sparkSession.read.parquet(f"{folder}/{idx}")
 
 
 class Recommender:
@@ -88,8 +98,9 @@ class Recommender:
 def fit(interactions: DataFrame, seed: int = 42, rank: int = 16, max_iter: int = 15,
         reg: float = 0.05, alpha: float = 20.0) -> Recommender:
     """Train implicit-feedback ALS on interaction counts per (user, offer)."""
-    users = index_ids(interactions, "user_id", "user_idx")
-    items = index_ids(interactions, "item_id", "item_idx")
+    folder = new_work_dir(interactions.sparkSession, "recommender-ids")
+    users = index_ids(interactions, "user_id", "user_idx", folder)
+    items = index_ids(interactions, "item_id", "item_idx", folder)
     counts = (interactions.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
               .join(users, "user_id").join(items, "item_id")
               .select("user_idx", "item_idx", F.col("n").cast("float").alias("n")))

@@ -1,3 +1,5 @@
+import math
+
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import ml
@@ -9,8 +11,7 @@ def test_anomaly_scores_rank_extreme_customers_first(spark, sf001):
     assert all(0 < r.score <= 1 for r in rows)
     feats = {r.customer_id: r for r in ml.anomaly_features(spark, sf001).collect()}
     busiest = max(feats.values(), key=lambda r: r.total_transactions).customer_id
-    top = [r.customer_id for r in rows[: max(5, len(rows) // 50)]]
-    assert busiest in top
+    assert busiest in [r.customer_id for r in rows[:math.ceil(len(rows) / 100)]]
     again = {r.customer_id: r.score for r in ml.anomaly_score(spark, sf001).collect()}
     assert again == {r.customer_id: r.score for r in rows}
 
@@ -36,16 +37,32 @@ def test_recommendations_are_distinct_ranked_and_repeatable(spark, sf001):
 
 
 def test_taste_groups_are_recovered(spark, sf001):
+    """Offers come in taste groups of 20 consecutive numbers. A user with a clear taste
+    gets mostly offers of that group."""
     inter = ml._interactions(spark, sf001).toPandas()
     recs = ml.recommend_top_n(spark, sf001).toPandas()
-    seen = inter.groupby("user_id")["item_id"].apply(set)
-    co = {}
-    for items in seen:
-        for i in items:
-            co.setdefault(i, set()).update(items)
-    hits = total = 0
-    for user, group in recs.groupby("user_id"):
-        neighbourhood = set().union(*(co[i] for i in seen[user]))
-        hits += group["item_id"].isin(neighbourhood).sum()
-        total += len(group)
-    assert hits / total > 0.5
+    group_of = lambda ids: ids.str.extract(r"(\d+)$")[0].astype(int) // 20
+    inter["group"], recs["group"] = group_of(inter["item_id"]), group_of(recs["item_id"])
+    shares = inter.groupby("user_id")["group"].value_counts(normalize=True).reset_index()
+    active = inter["user_id"].value_counts()
+    clear = shares[(shares["proportion"] >= 0.6) & (shares["user_id"].map(active) >= 5)]
+    taste = dict(zip(clear["user_id"], clear["group"]))
+    assert len(taste) > 50
+    own = [(rows["group"] == taste[user]).mean() > 0.5 for user, rows in recs.groupby("user_id") if user in taste]
+    assert sum(own) >= 0.7 * len(own)
+
+
+def test_saved_model_scores_like_before(spark, sf0001):
+    rows = {r.customer_id: r for r in ml.anomaly_score_saved_model(spark, sf0001).collect()}
+    again = {r.customer_id: r for r in ml.anomaly_score_saved_model(spark, sf0001).collect()}
+    assert rows == again and all(0 < r.score <= 1 for r in rows.values())
+    assert {(r.run_id, r.model_run_id) for r in rows.values()} == {("v2", "v1")}
+    assert set(rows) == {r.customer_id for r in ml.anomaly_features(spark, sf0001).collect()}
+
+
+def test_model_jobs_run_as_queries(spark, sf0001):
+    factors = ml.recommender_fit(spark, sf0001)
+    offers = ml._interactions(spark, sf0001).select("item_id").distinct().count()
+    assert factors.count() == offers
+    nodes = ml.anomaly_fit(spark, sf0001, trees=7, sample_size=32)
+    assert nodes.select("tree_id").distinct().count() == 7
