@@ -62,10 +62,11 @@ def date_format_class(c) -> Column:
 
 
 def parse_number(c) -> Column:
-    """Double from a plain decimal or scientific literal; NULL otherwise."""
+    """Double from a plain decimal or scientific literal; NULL otherwise, and when it is
+    too large for a double."""
     c = _col(c)
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(c.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+    value = F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def utc_date(ts) -> Column:

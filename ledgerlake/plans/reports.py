@@ -522,14 +522,14 @@ WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
 
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                      days: int = 180) -> DataFrame:
-    """Silver accounts with no transaction in the ``days`` before ``as_of``.
+    """Silver accounts with no transaction in the ``days`` before ``as_of``; later ones don't count.
 
     Each account's latest transaction date is reduced per account (map-side
     partial aggregation absorbs a hot account) and left-joined to accounts;
     accounts that never transacted are dormant too (NULL last date).
     """
     s = _silver(spark, data_dir, "accounts", "transactions")
-    last = (s["transactions"].filter(F.col("transaction_date").isNotNull())
+    last = (s["transactions"].filter(F.col("transaction_date") <= F.lit(as_of).cast("date"))
             .groupBy("account_id").agg(F.max("transaction_date").alias("last_transaction_date")))
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     return (s["accounts"].join(last, "account_id", "left")
@@ -543,7 +543,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
 DORMANT_ACCOUNTS_SQL = f"""
 WITH a AS ({silver_sql('accounts')}),
 t AS (SELECT account_id, max(transaction_date) AS last_transaction_date
-      FROM ({silver_sql('transactions')}) WHERE transaction_date IS NOT NULL
+      FROM ({silver_sql('transactions')}) WHERE transaction_date <= DATE '2025-01-31'
       GROUP BY account_id)
 SELECT a.account_id, a.customer_id, a.status, t.last_transaction_date,
        CAST(DATE '2025-01-31' - t.last_transaction_date AS INTEGER) AS days_since_last

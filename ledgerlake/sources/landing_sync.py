@@ -3,15 +3,13 @@
 A listed file is transferred when its path was never transferred ('new') or
 its size or modification time differs from the version last transferred
 ('changed'). Files missing from a day's listing keep their raw copy, and a
-file that comes back unchanged is not transferred again. Because every change
-is transferred on the day it is seen, the version last transferred is the
-path's previous listed version, so the whole history is one windowed pass per
-path (a path's history is bounded by the number of listing days).
+file that comes back unchanged is not transferred again. The raw area's state is
+stored after each day, so a day costs its own listing and one row per file held.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.workspace import TableStore
@@ -22,20 +20,6 @@ RAW_FILES_SCHEMA = ("path string, size_bytes bigint, modified_ts timestamp, firs
                     "last_synced date, versions bigint")
 
 
-def transfers(listing: DataFrame) -> DataFrame:
-    """One row per transfer: listing_date, path, size_bytes, modified_ts, action."""
-    days = listing.select(*LISTING_COLUMNS).distinct()
-    w = Window.partitionBy("path").orderBy("listing_date")
-    prev_size = F.lag("size_bytes").over(w)
-    prev_ts = F.lag("modified_ts").over(w)
-    first = F.row_number().over(w) == 1
-    action = (F.when(first, F.lit("new"))
-               .when((prev_size != F.col("size_bytes")) | (prev_ts != F.col("modified_ts")),
-                     F.lit("changed")))
-    return (days.select(*LISTING_COLUMNS, action.alias("action"))
-            .filter(F.col("action").isNotNull()))
-
-
 def sync_day(listing_day: DataFrame, held: DataFrame | None) -> DataFrame:
     """The transfers of one listing day, given the raw area's files.
 

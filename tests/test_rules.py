@@ -10,7 +10,8 @@ from ledgerlake.functions import (
 )
 from ledgerlake.operators.monitoring import alarm_transitions
 from ledgerlake.operators.upsert import scd1_upsert
-from ledgerlake.sources.landing_sync import transfers
+from ledgerlake.workspace import TableStore, new_work_dir
+from ledgerlake.sources.landing_sync import TRANSFER_SCHEMA, sync_all_days
 from ledgerlake.sources.stream_records import payload_error_type
 
 
@@ -98,6 +99,9 @@ def test_file_sync_moves_only_changes(spark):
             (d[1], "/b.csv", 5, ts[0]), (d[3], "/B.csv", 5, ts[0])]
     listing = spark.createDataFrame(rows, "listing_date date, path string, size_bytes long, "
                                           "modified_ts timestamp")
-    got = sorted((r.listing_date.day, r.path, r.action) for r in transfers(listing).collect())
+    store = TableStore(spark, new_work_dir(spark, "test-file-sync"))
+    sync_all_days(store, listing)
+    moved = store.read_batches("bronze", "transfer_manifest", TRANSFER_SCHEMA).collect()
+    got = sorted((r.listing_date.day, r.path, r.action) for r in moved)
     assert got == [(1, "/a.csv", "new"), (2, "/b.csv", "new"), (3, "/a.csv", "changed"),
                    (4, "/B.csv", "new"), (5, "/a.csv", "changed")]
