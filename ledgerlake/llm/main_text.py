@@ -155,11 +155,16 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 def fit_weights(pages: DataFrame, sample: int = 500) -> dict[str, float]:
     """Weights from at most ``sample`` pages with exactly one marked article.
 
-    Pages over 100,000 characters are not learned from, which bounds the sample.
+    Pages over 100,000 characters are not learned from, which bounds the sample. The
+    pages are chosen by hashes alone, so that tasks send no more than those; copies
+    of a page count once.
     """
     marked = pages.filter((F.char_length("html") < 100_000)
                           & (F.regexp_count("html", F.lit(r"(?i)<article[\s>]")) == 1))
-    rows = marked.select("html").orderBy(F.xxhash64("html"), "html").limit(sample).collect()
+    hashed = marked.select("html", F.xxhash64("html").alias("hash"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(sample)
+    rows = (hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("html").alias("html"))
+            .orderBy("hash").collect())
     return learn_weights([r.html for r in rows])
 
 
