@@ -2,7 +2,7 @@
 
 Finding repeats means comparing every part of every document with all others. A
 row per part would cost far more than the parts themselves, so documents travel in
-batches: one row holds some megabytes of text. A batch sends each group the keys
+batches: one row holds about a megabyte of text. A batch sends each group the keys
 it has, once however often it has them, and gets one bit back for each.
 """
 
@@ -19,10 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import stored
+from ledgerlake.llm.common import release_memory, stored
 
 #: UTF-8 bytes of text in a batch; a longer document has a batch of its own.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 #: Stands for a NULL doc_id, which so counts as the smallest.
 NO_ID = np.iinfo(np.int64).min
 #: Bytes of a hash that are sent.
@@ -53,6 +53,7 @@ def pack_batches(documents: DataFrame) -> DataFrame:
                 held += len(text)
         if ids:
             yield row()
+        release_memory()
 
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"), "text")
     return stored(rows.mapInPandas(
@@ -103,5 +104,6 @@ def each_batch(batches: DataFrame, work: Callable[..., Iterator[pd.DataFrame]],
         for frame in frames:
             for batch in frame.itertuples(index=False):
                 yield from work(batch)
+            release_memory()
 
     return batches.mapInPandas(run, schema)

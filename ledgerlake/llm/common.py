@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +18,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that a Python worker gets at once; texts are long, and memory is short.
+TEXTS_AT_ONCE = 1000
+#: Folders that ``stored`` has made inside the innermost ``working_tables``.
+_WORKING: ContextVar[list[str] | None] = ContextVar("working_tables", default=None)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes, at the end, the tables that ``stored`` has written inside.
+
+    For work whose result has been stored again outside, so that nothing reads them.
+    """
+    made: list[str] = []
+    outer = _WORKING.set(made)
+    try:
+        yield
+    finally:
+        _WORKING.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """``df`` written once to the shared work area and read back.
 
     Cuts the lineage, so that a lost executor costs a file read rather than the
-    whole computation, and gives the planner the true size of the table.
+    whole computation, and gives the planner the true size of the table. A
+    ``lasting`` table outlives ``working_tables``.
     """
     spark = df.sparkSession
-    path = f"{new_work_dir(spark, label)}/table"
-    df.write.parquet(path)
+    folder = new_work_dir(spark, label)
+    if not lasting and _WORKING.get() is not None:
+        _WORKING.get().append(folder)
+    path = f"{folder}/table"
+    rows = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, str(min(int(rows), TEXTS_AT_ONCE)))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_ROWS, rows)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -31,6 +68,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system, which a Python worker keeps while it is idle."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_key(text: Column) -> Column:
     """128-bit digest that stands for a text in joins and groupings (NULL: as empty)."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))

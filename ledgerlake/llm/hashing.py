@@ -33,7 +33,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    return _powers(base, 1 << max(21, int(n).bit_length()))[:n]
+    return _powers(base, 1 << max(20, int(n).bit_length()))[:n]
 
 
 class RunHashes:

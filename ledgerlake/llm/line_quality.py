@@ -21,11 +21,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.common import release_memory
+
 #: Kinds of characters that are counted per line.
 UPPER, LETTER, DIGIT, SPACE, PUNCTUATION, SYMBOL = range(6)
 SENTENCE_MARKS = ".,;:'\"!?-()"
 #: Characters that are counted at once, which bounds memory for very long texts.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 OWN_FEATURES = 9
 
 
@@ -182,7 +184,8 @@ def quality_score(text: Column, model: LineModel) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        pieces = [score_texts(p, model) for p in in_pieces(texts.fillna("").tolist(), 4 * BLOCK)]
+        pieces = [score_texts(p, model) for p in in_pieces(texts.fillna("").tolist(), BLOCK)]
+        release_memory()
         return pd.Series(np.concatenate(pieces) if pieces else np.zeros(0))
 
     return score(text)

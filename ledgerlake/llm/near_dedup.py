@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import NO_ID, each_batch, pack_batches, text_keys, unpack, with_replies
-from ledgerlake.llm.common import stored, text_key
+from ledgerlake.llm.common import release_memory, stored, text_key, working_tables
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.hashing import BASE, BYTE_VALUES, RunHashes, find_words, mix
 
@@ -164,6 +164,7 @@ def _link_families(frame: pd.DataFrame) -> pd.DataFrame:
         side = members["block"].to_numpy() if first != second else None
         sets = [np.frombuffer(d, dtype=np.uint64) for d in members["data"]]
         found += [(nodes[x], nodes[y]) for x, y in links(sets, side)]
+    release_memory()
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
@@ -217,8 +218,9 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
     Of repeated rows one stays. Rows with that doc_id but different texts all stay.
     """
-    kept = (near_duplicates(documents).filter("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept_key")).distinct())
+    with working_tables(documents.sparkSession):
+        kept = stored(near_duplicates(documents).filter("kept").select(
+            F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept_key")).distinct(), "kept", lasting=True)
     return (documents.withColumn("_key", text_key(F.col("text")))
             .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi")
             .dropDuplicates(["doc_id", "_key"]).drop("_key"))

@@ -26,7 +26,7 @@ from ledgerlake.llm.suffix_array import common_prefixes, suffix_array
 #: Bytes in a hashed k-gram.
 K = 32
 #: Window starts that are hashed at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: Runs that are compared in one group, and bytes in a shard, about.
 GROUP_RUNS, SHARD_BYTES = 1_000_000, 2 << 20
 #: What a batch is told of a run: it occurs again; its bytes are wanted.
