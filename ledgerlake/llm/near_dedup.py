@@ -23,11 +23,9 @@ from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.hashing import BASE, BYTE_VALUES, RunHashes, find_words, mix
 
 SHINGLE_WORDS = 5
-#: Per cent of shared shingles from which documents are linked.
-LINKED = 85
-#: Registers in a band, and bands. A pair at the threshold misses all bands once in a million.
-BAND, BANDS = 7, 36
-REGISTERS = BAND * BANDS
+REGISTERS = 252
+#: How often a pair at the threshold may differ in all bands.
+MISSED = 3e-6
 #: Spacing, rate and largest value of registers.
 SPACING, RATE, LARGEST = 1.001, 20.0, 2 ** 16 - 1
 #: Estimates this far below the threshold are still verified: over five standard deviations.
@@ -70,11 +68,17 @@ def registers(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return made
 
 
-def bands(made: np.ndarray) -> np.ndarray:
-    """One hash per band; equal only for the same band with equal registers."""
-    weights = np.array([pow(BASE, i, 1 << 64) for i in range(BAND)], dtype=np.uint64)
-    sums = (made.reshape(-1, BANDS, BAND).astype(np.uint64) * weights).sum(axis=2, dtype=np.uint64)
-    return mix(sums + FACTORS[:BANDS]).view(np.int64)
+def band_size(threshold: int) -> int:
+    """Registers in a band: as many as still let pairs at the threshold (per cent) meet."""
+    return max(n for n in range(1, REGISTERS + 1) if REGISTERS % n == 0 and (
+        n == 1 or (1 - (threshold / 100) ** n) ** (REGISTERS // n) <= MISSED))
+
+
+def bands(made: np.ndarray, size: int) -> np.ndarray:
+    """One hash per band of ``size`` registers; equal only for the same band with equal registers."""
+    weights = np.array([pow(BASE, i, 1 << 64) for i in range(size)], dtype=np.uint64)
+    sums = (made.reshape(-1, REGISTERS // size, size).astype(np.uint64) * weights).sum(axis=2, dtype=np.uint64)
+    return mix(sums + FACTORS[:REGISTERS // size]).view(np.int64)
 
 
 def likely_similarity(greater: np.ndarray, smaller: np.ndarray, n: int, others: np.ndarray) -> np.ndarray:
@@ -91,8 +95,8 @@ def likely_similarity(greater: np.ndarray, smaller: np.ndarray, n: int, others:
     return (linear - root) / (2 * REGISTERS * u * v)
 
 
-def links(sets: list[np.ndarray], side: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
-    """Verified links that connect all sets whose similarity reaches the threshold.
+def links(sets: list[np.ndarray], threshold: int, side: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+    """Verified links that connect all sets whose similarity reaches the threshold (per cent).
 
     Sets that earlier links connect are not compared again. With ``side``, only sets
     of different sides are compared.
@@ -102,7 +106,7 @@ def links(sets: list[np.ndarray], side: np.ndarray | None = None) -> Iterator[tu
     group = np.arange(len(sets))
     for x in range(1, len(sets)):
         low, high = np.minimum(sizes[:x], sizes[x]), np.maximum(sizes[:x], sizes[x])
-        may = (group[:x] != group[x]) & (100 * low >= LINKED * high)
+        may = (group[:x] != group[x]) & (100 * low >= threshold * high)
         if side is not None:
             may &= side[:x] != side[x]
         others = np.flatnonzero(may)
@@ -110,21 +114,21 @@ def links(sets: list[np.ndarray], side: np.ndarray | None = None) -> Iterator[tu
             continue
         estimate = likely_similarity((made[others] < made[x]).sum(axis=1), (made[others] > made[x]).sum(axis=1),
                                      sizes[x], sizes[others])
-        near = estimate >= LINKED / 100 - MARGIN
+        near = estimate >= threshold / 100 - MARGIN
         others = others[near][np.argsort(-estimate[near])]
         while len(others):
             tried, others = others[:16], others[16:]
             joined = np.concatenate([sets[y] for y in tried])
             at = np.searchsorted(sets[x], joined).clip(0, sizes[x] - 1)
             shared = np.add.reduceat(sets[x][at] == joined, np.cumsum(sizes[tried]) - sizes[tried], dtype=np.int64)
-            for y in tried[100 * shared >= LINKED * (sizes[x] + sizes[tried] - shared)]:
+            for y in tried[100 * shared >= threshold * (sizes[x] + sizes[tried] - shared)]:
                 if group[y] != group[x]:
                     yield x, int(y)
                     group[group == group[y]] = group[x]
             others = others[group[others] != group[x]]
 
 
-def _sketch(batch) -> Iterator[pd.DataFrame]:
+def _sketch(batch, band: int) -> Iterator[pd.DataFrame]:
     doc_ids, bounds, text = unpack(batch)
     values, starts = shingles(text, bounds)
     n = np.diff(starts)
@@ -135,7 +139,7 @@ def _sketch(batch) -> Iterator[pd.DataFrame]:
         digest = np.add.reduceat(mix(values ^ np.uint64(BASE)), starts[some])
         rows.loc[some, "node"] = mix(digest + n[some].astype(np.uint64)).view(np.int64)
         rows["bands"] = rows["bands"].astype(object)
-        made = bands(registers(values, starts[some]))
+        made = bands(registers(values, starts[some]), band)
         held = [None] * len(n)
         for i, b in zip(some, made, strict=True):
             held[i] = b
@@ -157,21 +161,21 @@ def _send_sets(batch) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(rows, columns=["task", "family", "first", "second", "block", "node", "data"])
 
 
-def _link_families(frame: pd.DataFrame) -> pd.DataFrame:
+def _link_families(frame: pd.DataFrame, threshold: int) -> pd.DataFrame:
     found = []
     for (_, first, second), members in frame.groupby(["family", "first", "second"], sort=False):
         nodes = members["node"].to_numpy()
         side = members["block"].to_numpy() if first != second else None
         sets = [np.frombuffer(d, dtype=np.uint64) for d in members["data"]]
-        found += [(nodes[x], nodes[y]) for x, y in links(sets, side)]
+        found += [(nodes[x], nodes[y]) for x, y in links(sets, threshold, side)]
     release_memory()
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id, kept and text_key for every row of ``documents``.
 
-    Documents whose shingle sets share at least 85 % of their union are linked;
+    Documents whose shingle sets share at least ``threshold`` % of their union are linked;
     ``component_id`` is the smallest doc_id that links lead to, and the document that
     has it is ``kept``. Words are parted by ASCII white space, and A-Z count as a-z.
     Equal sets are one node, however many documents have it. A family beyond 2,048
@@ -180,8 +184,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     smallest. Other columns are ignored; no rows give no rows.
     """
     batches = pack_batches(documents)
+    band = band_size(threshold)
     sketched = stored(each_batch(
-        batches, _sketch, "doc_id long, batch long, place int, text_key binary, n_shingles long, node long, "
+        batches, lambda batch: _sketch(batch, band), "doc_id long, batch long, place int, text_key binary, n_shingles long, node long, "
         "bands array<long>"), "sketches")
     nodes = stored(sketched.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct("batch", "place", "bands")).alias("of")), "sketch-nodes")
@@ -201,7 +206,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = each_batch(with_replies(batches, wanted, ["place", "node", "family", "blocks", "block", "task"]), _send_sets,
                       "task long, family long, first int, second int, block int, node long, data binary")
     linked = connected_components(
-        sets.groupBy("task", "first", "second").applyInPandas(_link_families, "a long, b long"))
+        sets.groupBy("task", "first", "second").applyInPandas(
+            lambda frame: _link_families(frame, threshold), "a long, b long"))
     of_node = nodes.select("node", "doc_id").join(linked, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = of_node.groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -213,13 +219,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     "text_key"))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, threshold: int = 80) -> DataFrame:
     """``documents`` without near duplicates: of every group, the one with the smallest doc_id.
 
+    Documents are linked from ``threshold`` % of shared shingles.
     Of repeated rows one stays. Rows with that doc_id but different texts all stay.
     """
     with working_tables(documents.sparkSession):
-        kept = stored(near_duplicates(documents).filter("kept").select(
+        kept = stored(near_duplicates(documents, threshold).filter("kept").select(
             F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept_key")).distinct(), "kept", lasting=True)
     return (documents.withColumn("_key", text_key(F.col("text")))
             .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi")

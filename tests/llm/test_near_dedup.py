@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlake.llm import batches, near_dedup
 from ledgerlake.llm.common import read_table
-from ledgerlake.llm.near_dedup import likely_similarity, near_duplicates, registers
+from ledgerlake.llm.near_dedup import keep_one_of_each, likely_similarity, near_duplicates, registers
 
 
 def shingle_set(text):
@@ -15,7 +15,7 @@ def shingle_set(text):
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def plain(docs):
+def plain(docs, threshold=85):
     """Components from all pairs that share a shingle."""
     sets = [shingle_set(t) for _, t in docs]
     parent = list(range(len(docs)))
@@ -37,7 +37,7 @@ def plain(docs):
                 if j < i:
                     times[j] = times.get(j, 0) + 1
         for j, n in times.items():
-            if 100 * n >= 85 * (len(s) + len(sets[j]) - n):
+            if 100 * n >= threshold * (len(s) + len(sets[j]) - n):
                 parent[find(i)] = find(j)
     smallest = {}
     for i, (doc_id, _) in enumerate(docs):
@@ -45,10 +45,10 @@ def plain(docs):
     return sorted((d, len(sets[i]), smallest[find(i)], d == smallest[find(i)]) for i, (d, _) in enumerate(docs))
 
 
-def compare(spark, docs):
+def compare(spark, docs, threshold=85):
     df = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, node string")
-    got = sorted(tuple(r)[:4] for r in near_duplicates(df.repartition(3)).collect())
-    assert got == plain(docs)
+    got = sorted(tuple(r)[:4] for r in near_duplicates(df.repartition(3), threshold).collect())
+    assert got == plain(docs, threshold)
     return got
 
 
@@ -81,6 +81,19 @@ def test_documents(spark, sf001):
     compare(spark, [(r.doc_id, r.text) for r in read_table(spark, sf001, "documents").collect()])
 
 
+def test_other_threshold(spark):
+    docs = chains(random.Random(3), 12, 25)
+    assert plain(docs, 80) != plain(docs)
+    compare(spark, docs, 80)
+
+
+def test_near_copies_from_80_percent_go(spark):
+    words = [f"w{i}" for i in range(304)]  # 300 shingles; six changed words leave 270 of 330
+    changed = ["x" if i % 50 == 25 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in keep_one_of_each(docs).collect()] == [1]
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
