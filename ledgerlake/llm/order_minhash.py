@@ -2,8 +2,10 @@
 
 A text is read as overlapping k-mers of words. A k-mer that occurs again gets the
 next occurrence number, so repetition counts. The numbered k-mers are hashed into
-bins; each bin keeps its two smallest and hashes them in text order. Moving,
-inserting or deleting a passage therefore changes the bins whose minima it touches.
+bins; each bin keeps its two smallest and hashes them in text order. A k-mer that is
+alone in its bin, as most are in short texts, is paired with the next one in hash
+order. Moving, inserting or deleting a passage therefore changes the bins whose
+pairs it touches.
 
 All of it is Spark expressions over arrays: no row leaves the JVM and nothing is
 shuffled.
@@ -57,12 +59,14 @@ def _numbered(ordered: Column) -> Column:
 
 
 def _bin_minima(ordered: Column) -> Column:
-    """Per bin, a hash of its two smallest k-mers in text order, below the bin's number."""
+    """Per bin, a hash of its smallest k-mer and the next one in text order, below the bin's number.
+
+    After the last k-mer comes the first again; the only k-mer of a text stands alone.
+    """
     place = F.lit(2 ** PLACE_BITS - 1)
 
     def tuple_hash(x: Column, i: Column) -> Column:
-        after = F.get(ordered, i + 1)
-        second = F.when(_bin(after) == _bin(x), after)
+        second = F.when(F.size(ordered) > 1, F.coalesce(F.get(ordered, i + 1), F.get(ordered, F.lit(0))))
         swapped = second.bitwiseAND(place) < x.bitwiseAND(place)
         both = F.when(swapped, F.xxhash64(_hash_part(second), _hash_part(x))).otherwise(
             F.xxhash64(_hash_part(x), _hash_part(second)))

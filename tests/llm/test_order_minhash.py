@@ -34,14 +34,12 @@ def plain(text):
     for i in range(max(len(words) - 2, 0) + 1):
         h = hashed(*(w.encode() for w in words[i:i + 2]))
         at.setdefault(signed_top(h), []).append(i)
-    bins = {}
-    for h, places in at.items():
-        for n, i in enumerate(places):
-            v = signed_top(hashed(struct.pack("<Q", h & MASK), struct.pack("<i", n)))
-            bins.setdefault(v >> 27, []).append((v, i))
+    kmers = sorted((signed_top(hashed(struct.pack("<Q", h & MASK), struct.pack("<i", n))), i)
+                   for h, places in at.items() for n, i in enumerate(places))
     found = []
-    for b, kmers in sorted(bins.items()):
-        kept = sorted(sorted(kmers)[:2], key=lambda k: k[1])
+    for b in sorted({v >> 27 for v, _ in kmers}):
+        first = next(n for n, (v, _) in enumerate(kmers) if v >> 27 == b)
+        kept = sorted({kmers[first], kmers[(first + 1) % len(kmers)]}, key=lambda k: k[1])
         found.append((b & 63) << 58 | longs(*(v for v, _ in kept)) >> 6)
     return "".join(f"{x:016X}" for x in found)
 
@@ -68,3 +66,15 @@ def test_likeness_falls_with_edits_and_with_order(spark):
         .select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect())
     assert same == 1 and edited > 0.85 and foreign == 0
     assert 0.3 < moved < 0.7
+
+
+def test_swapped_halves_lower_the_likeness_of_texts_of_any_length(spark):
+    rng = random.Random(6)
+    rows = []
+    for n in (40, 80, 300):
+        for _ in range(40):
+            words = [str(rng.randint(0, 10 ** 6)) for _ in range(n)]
+            rows.append((n, " ".join(words), " ".join(words[n // 2:] + words[:n // 2])))
+    mean = dict(spark.createDataFrame(rows, "n int, a string, b string").groupBy("n").agg(
+        F.avg(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))))).collect())
+    assert all(0.4 < mean[n] < 0.56 for n in (40, 80, 300)), mean
