@@ -6,11 +6,16 @@ anchor. Equal runs are repeats as they stand. Different runs with one anchor may
 still share windows: their bytes go to the shard of the anchor, where a suffix
 array, built by induced sorting, puts equal windows side by side and permuted common
 prefixes tell how long they agree.
+
+An anchor with more different runs than a shard holds, as at the edges of a passage
+that very many texts share, would make its shard grow with the corpus. The windows
+around such a common anchor are compared by their hashes instead, spread over groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +34,8 @@ K = 32
 BLOCK = 1 << 19
 #: Runs that are compared in one group, and bytes in a shard, about.
 GROUP_RUNS, SHARD_BYTES = 1_000_000, 2 << 20
+#: One in so many different runs is looked at to find common anchors.
+SAMPLED = 64
 #: What a batch is told of a run: it occurs again; its bytes are wanted.
 REPEATED, WANTED = 1, 2
 #: Parts the runs in a shard; UTF-8 has no such byte.
@@ -44,16 +51,26 @@ def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(from_right[:count], from_left[width - 1:width - 1 + count])
 
 
+def _positions(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` consecutive positions from each ``start``."""
+    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+
+
 class Runs:
-    """The windows of a batch, in runs that share an anchor."""
+    """The windows of a batch, in runs that share an anchor; those around ``common`` anchors are kept apart."""
 
-    def __init__(self, batch, window: int):
+    def __init__(self, batch, window: int, common: np.ndarray):
         self.doc_ids, self.bounds, self.text = unpack(batch)
         self.window = window
         self.data = np.frombuffer(self.text, dtype=np.uint8)
         found = [self._block(at) for at in range(0, max(0, len(self.data) - window + 1), BLOCK)]
         self.start, self.count, self.anchor, self.content = (
             map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, dtype=t) for t in "qqQQ"))
+        often = np.isin(self.anchor, common)
+        #: Where the windows around common anchors start.
+        self.apart = _positions(self.start[often], self.count[often])
+        self.start, self.count, self.anchor, self.content = (
+            x[~often] for x in (self.start, self.count, self.anchor, self.content))
         order = np.lexsort((self.content, self.anchor))
         new = np.ones(len(order), dtype=bool)
         new[1:] = ((self.anchor[order][1:] != self.anchor[order][:-1])
@@ -83,6 +100,16 @@ class Runs:
         return (start + at, end - start, grams[(smallest[start] & place).astype(np.int64)],
                 hashes.of(start, end + window - 1))
 
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Different hashes of the windows kept apart, which of them each has, and how often each occurs."""
+        hashes = [np.zeros(0, dtype=np.uint64)]
+        cuts = np.searchsorted(self.apart, np.arange(0, len(self.data) + BLOCK, BLOCK))
+        for i, (first, last) in enumerate(pairwise(cuts.tolist())):
+            if first < last:
+                data = self.data[i * BLOCK:(i + 1) * BLOCK + self.window - 1]
+                hashes.append(RunHashes(BYTE_VALUES[data]).of_length(self.window)[self.apart[first:last] - i * BLOCK])
+        return np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+
     def groups(self, groups: int) -> Iterator[tuple[int, np.ndarray]]:
         """The different runs by the group that compares them."""
         return grouped((self.anchor[self.different] % np.uint64(groups)).astype(np.int64))
@@ -122,6 +149,39 @@ def _compare_runs(frame: pd.DataFrame) -> pd.DataFrame:
                          "wanted": [int(((p & WANTED) > 0).sum()) for p in parts]})
 
 
+def _compare_windows(frame: pd.DataFrame) -> pd.DataFrame:
+    """Which hashes of windows occur again."""
+    hashes = np.frombuffer(b"".join(frame["hashes"]), dtype=np.uint64)
+    many = np.frombuffer(b"".join(frame["many"]), dtype=np.uint8)
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    same = ordered[1:] == ordered[:-1]
+    again = many[order] > 0
+    again[1:] |= same
+    again[:-1] |= same
+    repeated = np.empty(len(order), dtype=bool)
+    repeated[order] = again
+    parts = np.split(repeated, np.cumsum([len(m) for m in frame["many"]])[:-1])
+    return pd.DataFrame({"batch": frame["batch"], "shard": frame["shard"],
+                         "bits": [np.packbits(p).tobytes() for p in parts]})
+
+
+def _common_anchors(batches: DataFrame, window: int, most: int) -> tuple[np.ndarray, int]:
+    """Anchors with more than about ``most`` different runs, and about how many windows are around them."""
+
+    def sample(batch) -> Iterator[pd.DataFrame]:
+        runs = Runs(batch, window, np.zeros(0, dtype=np.uint64))
+        some = runs.different[runs.content[runs.different] % np.uint64(SAMPLED) == 0]
+        yield pd.DataFrame({"anchor": runs.anchor[some].view(np.int64), "content": runs.content[some].view(np.int64),
+                            "windows": runs.count[some]})
+
+    found = (each_batch(batches, sample, "anchor long, content long, windows long")
+             .groupBy("anchor", "content").agg(F.sum("windows").alias("windows"))
+             .groupBy("anchor").agg(F.count("*").alias("runs"), F.sum("windows").alias("windows"))
+             .filter(F.col("runs") * SAMPLED > most).collect())
+    return np.array([r.anchor for r in found], dtype=np.int64).view(np.uint64), sum(r.windows for r in found) * SAMPLED
+
+
 def repeated_windows(data: np.ndarray, window: int) -> np.ndarray:
     """Whether the string of ``window`` bytes at each position of ``data`` occurs again in it."""
     before, shared = common_prefixes(data, suffix_array(np.append(data.astype(np.int64) + 1, 0)))
@@ -142,9 +202,12 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
     batches = pack_batches(documents)
     total = batches.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     groups = int(total * 2 / (window - K) // GROUP_RUNS) + 1
+    run_bytes = window + (window - K) // 2
+    common, n_apart = _common_anchors(batches, window, SHARD_BYTES // run_bytes)
+    window_groups = n_apart // GROUP_RUNS + 1
 
     def send(batch) -> Iterator[pd.DataFrame]:
-        runs = Runs(batch, window)
+        runs = Runs(batch, window, common)
         rows = [(group, batch.batch, short_keys(runs.anchor[runs.different[part]]),
                  short_keys(runs.content[runs.different[part]]), (runs.times[part] > 1).astype(np.uint8).tobytes())
                 for group, part in runs.groups(groups)]
@@ -154,11 +217,11 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
     compared = stored(sent.groupBy("group").applyInPandas(
         _compare_runs, "batch long, group int, codes binary, wanted long"), "compared-runs")
     wanted = compared.agg(F.sum("wanted")).first()[0] or 0
-    shards = int(wanted * (window + (window - K) // 2) // SHARD_BYTES) + 1
+    shards = int(wanted * run_bytes // SHARD_BYTES) + 1
     informed = with_replies(batches, compared, ["group", "codes"], "replies")
 
     def send_bytes(batch) -> Iterator[pd.DataFrame]:
-        runs = Runs(batch, window)
+        runs = Runs(batch, window, common)
         rows = []
         for shard, part in runs.shards(runs.told(batch.replies, groups), shards):
             start, size = runs.start[part], runs.count[part] + window - 1
@@ -176,11 +239,23 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
         return pd.DataFrame({"batch": frame["batch"], "shard": frame["shard"],
                              "bits": [np.packbits(b).tobytes() for b in np.split(again[in_run], cuts)]})
 
-    found = stored(each_batch(informed, send_bytes, "shard int, batch long, lengths array<long>, bytes binary")
-                   .groupBy("shard").applyInPandas(search, "batch long, shard int, bits binary"), "repeated-windows")
+    def send_windows(batch) -> Iterator[pd.DataFrame]:
+        hashes, _, times = Runs(batch, window, common).windows()
+        rows = [(shards + group, batch.batch, hashes[part].tobytes(), (times[part] > 1).astype(np.uint8).tobytes())
+                for group, part in grouped((hashes % np.uint64(window_groups)).astype(np.int64))]
+        yield pd.DataFrame(rows, columns=["shard", "batch", "hashes", "many"])
+
+    found = (each_batch(informed, send_bytes, "shard int, batch long, lengths array<long>, bytes binary")
+             .groupBy("shard").applyInPandas(search, "batch long, shard int, bits binary"))
+    if len(common):
+        # Their groups are numbered after the shards.
+        found = found.unionByName(
+            each_batch(batches, send_windows, "shard int, batch long, hashes binary, many binary")
+            .groupBy("shard").applyInPandas(_compare_windows, "batch long, shard int, bits binary"))
+    found = stored(found, "repeated-windows")
 
     def remove(batch) -> Iterator[pd.DataFrame]:
-        runs = Runs(batch, window)
+        runs = Runs(batch, window, common)
         told = runs.told(batch.replies, groups)
         n = len(runs.data)
         change = np.zeros(n + 1, dtype=np.int64)
@@ -196,6 +271,13 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
             at = (np.repeat(runs.start[part], size) + own)[hit]
             np.add.at(change, at, 1)
             np.add.at(change, at + window, -1)
+        hashes, which, _ = runs.windows()
+        repeated = np.zeros(len(hashes), dtype=bool)
+        for group, part in grouped((hashes % np.uint64(window_groups)).astype(np.int64)):
+            repeated[part] = np.unpackbits(np.frombuffer(bits[shards + group], dtype=np.uint8), count=len(part))
+        at = runs.apart[repeated[which]]
+        np.add.at(change, at, 1)
+        np.add.at(change, at + window, -1)
         gone = np.cumsum(change)[:-1] > 0
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]

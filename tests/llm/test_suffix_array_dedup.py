@@ -59,6 +59,25 @@ def test_equals_counting_all_windows(spark, small_parts):
     assert sum(r[1][2] for r in got) > 3000
 
 
+def test_shards_stay_small_when_many_texts_share_a_passage(spark, small_parts, monkeypatch):
+    monkeypatch.setattr(suffix_array_dedup, "SAMPLED", 1)
+    search = suffix_array_dedup.repeated_windows
+
+    def bounded(data, window):
+        assert len(data) < 8000
+        return search(data, window)
+
+    monkeypatch.setattr(suffix_array_dedup, "repeated_windows", bounded)
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(70))
+    docs = []
+    for i in range(300):
+        before, after = ("".join(rng.choice("xyz") for _ in range(60)) for _ in range(2))
+        docs.append((i, before + passage + after))
+    got = compare(spark, docs, window=50)
+    assert len({r[1][2] for r in got}) > 2  # the first letters around the passage agree in some
+
+
 def test_documents(spark, sf0001):
     docs = [(r.doc_id, r.text) for r in read_table(spark, sf0001, "documents").collect()]
     compare(spark, docs + [(-1, "".join(map(str, range(40000))))])
