@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import NO_ID, each_batch, pack_batches, text_keys, unpack, with_replies
@@ -32,6 +32,10 @@ SPACING, RATE, LARGEST = 1.001, 20.0, 2 ** 16 - 1
 MARGIN = 0.13
 #: Members of a family that meet in one task.
 BLOCK = 2048
+#: Members of a larger family that meet all others first, about.
+REPRESENTATIVES = 16
+#: Bytes of sets that a batch sends at once, about.
+SENT_BYTES = 16 << 20
 #: Byte values for which A-Z equal a-z.
 LOWER_VALUES = BYTE_VALUES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -95,15 +99,16 @@ def likely_similarity(greater: np.ndarray, smaller: np.ndarray, n: int, others:
     return (linear - root) / (2 * REGISTERS * u * v)
 
 
-def links(sets: list[np.ndarray], threshold: int, side: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+def links(sets: list[np.ndarray], threshold: int, group: np.ndarray,
+          side: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
     """Verified links that connect all sets whose similarity reaches the threshold (per cent).
 
-    Sets that earlier links connect are not compared again. With ``side``, only sets
-    of different sides are compared.
+    Sets of one ``group``, or that earlier links connect, are not compared. With
+    ``side``, only sets of different sides are.
     """
     sizes = np.array([len(s) for s in sets])
     made = registers(np.concatenate(sets), np.cumsum(sizes) - sizes)
-    group = np.arange(len(sets))
+    group = group.copy()
     for x in range(1, len(sets)):
         low, high = np.minimum(sizes[:x], sizes[x]), np.maximum(sizes[:x], sizes[x])
         may = (group[:x] != group[x]) & (100 * low >= threshold * high)
@@ -149,16 +154,21 @@ def _sketch(batch, band: int) -> Iterator[pd.DataFrame]:
 
 def _send_sets(batch) -> Iterator[pd.DataFrame]:
     """The sets of the wanted documents, once for each pair of blocks that they are in."""
-    rows = []
+    columns = ["task", "family", "first", "second", "block", "node", "component", "data"]
+    rows, held = [], 0
     if batch.replies is not None:
         _, bounds, text = unpack(batch)
         values, starts = shingles(text, bounds)
         for r in batch.replies:
             data = values[starts[r["place"]]:starts[r["place"] + 1]].tobytes()
-            own, blocks = r["block"], r["blocks"]
-            rows += [(r["task"], r["family"], min(own, other), max(own, other), own, r["node"], data)
-                     for other in range(blocks)]
-    yield pd.DataFrame(rows, columns=["task", "family", "first", "second", "block", "node", "data"])
+            for pair in r["pairs"]:
+                rows.append((r["task"], r["family"], pair["first"], pair["second"], r["block"], r["node"],
+                             r["component"], data))
+                held += len(data)
+                if held > SENT_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def _link_families(frame: pd.DataFrame, threshold: int) -> pd.DataFrame:
@@ -167,11 +177,46 @@ def _link_families(frame: pd.DataFrame, threshold: int) -> pd.DataFrame:
         nodes = members["node"].to_numpy()
         side = members["block"].to_numpy() if first != second else None
         sets = [np.frombuffer(d, dtype=np.uint64) for d in members["data"]]
-        found += [(nodes[x], nodes[y]) for x, y in links(sets, threshold, side)]
+        found += [(nodes[x], nodes[y]) for x, y in links(sets, threshold, members["component"].to_numpy(), side)]
     release_memory()
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def _pair(a: Column, b: Column) -> Column:
+    return F.struct(F.least(a, b).cast("int").alias("first"), F.greatest(a, b).cast("int").alias("second"))
+
+
+def _first_meetings(families: DataFrame) -> DataFrame:
+    """Every set with its own block of the family; a few representatives with all blocks."""
+    sizes = families.groupBy("family").agg(F.count("*").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    everywhere = (blocks > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("size")) < REPRESENTATIVES)
+    return (families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("component", F.col("node"))
+            .withColumn("pairs", F.when(everywhere, F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: _pair(b, b)))
+                        .otherwise(F.array(_pair(F.col("block"), F.col("block"))))).drop("size"))
+
+
+def _later_meetings(families: DataFrame, linked: DataFrame) -> DataFrame:
+    """For families of several blocks: sets outside the largest component with all others.
+
+    Blocks of these sets come first; those of the largest component meet only them.
+    """
+    now = families.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = now.groupBy("family", "component").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("family").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"))
+               .filter((F.col("size") > BLOCK) & (F.col("size") > F.col("most.n"))))
+    apart = F.ceil((F.col("size") - F.col("most.n")) / BLOCK)
+    joined = F.ceil(F.col("most.n") / BLOCK)
+    inside = F.col("component") == F.col("most.component")
+    return (now.join(largest, "family")
+            .withColumn("block", F.when(inside, apart + F.pmod(F.xxhash64("node"), joined))
+                        .otherwise(F.pmod(F.xxhash64("node"), apart)).cast("int"))
+            .withColumn("pairs", F.transform(
+                F.sequence(F.lit(0), F.when(inside, apart).otherwise(apart + joined) - 1),
+                lambda b: _pair(F.col("block"), b))).drop("size", "most"))
+
+
 def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id, kept and text_key for every row of ``documents``.
 
@@ -179,7 +224,8 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     ``component_id`` is the smallest doc_id that links lead to, and the document that
     has it is ``kept``. Words are parted by ASCII white space, and A-Z count as a-z.
     Equal sets are one node, however many documents have it. A family beyond 2,048
-    sets is compared in pairs of blocks, each in a task of its own. Documents without
+    sets is compared in blocks, which share some representatives; only sets that this
+    leaves outside the largest component meet the other blocks. Documents without
     words, NULL included, are linked with nothing. A NULL doc_id counts as the
     smallest. Other columns are ignored; no rows give no rows.
     """
@@ -195,19 +241,24 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
               .filter("low < high"))
     candidates = (banded.join(pivots, "band")
                   .select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")))
-    families = stored(connected_components(candidates), "families")
-    sizes = families.groupBy("component").agg(F.count("*").alias("size"))
+    families = stored(connected_components(candidates).withColumnRenamed("component", "family"), "families")
     tasks = families.count() // BLOCK + 1
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    wanted = (families.join(sizes, "component").join(nodes, "node")
-              .select("of.batch", "of.place", "node", F.col("component").alias("family"), blocks.alias("blocks"),
-                      F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
-                      F.pmod(F.xxhash64("component"), F.lit(tasks)).alias("task")))
-    sets = each_batch(with_replies(batches, wanted, ["place", "node", "family", "blocks", "block", "task"]), _send_sets,
-                      "task long, family long, first int, second int, block int, node long, data binary")
-    linked = connected_components(
-        sets.groupBy("task", "first", "second").applyInPandas(
-            lambda frame: _link_families(frame, threshold), "a long, b long"))
+
+    def compare(meetings: DataFrame) -> DataFrame:
+        wanted = meetings.join(nodes, "node").select(
+            "of.batch", "of.place", "node", "family", "component", "block", "pairs",
+            F.pmod(F.xxhash64("family"), F.lit(tasks)).alias("task"))
+        sets = each_batch(
+            with_replies(batches, wanted, ["place", "node", "family", "component", "block", "pairs", "task"]), _send_sets,
+            "task long, family long, first int, second int, block int, node long, component long, data binary")
+        return sets.groupBy("task", "first", "second").applyInPandas(
+            lambda frame: _link_families(frame, threshold), "a long, b long")
+
+    linked = connected_components(compare(_first_meetings(families)))
+    later = stored(_later_meetings(families, linked), "later-meetings")
+    if not later.isEmpty():
+        linked = connected_components(compare(later).unionByName(
+            linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     of_node = nodes.select("node", "doc_id").join(linked, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = of_node.groupBy("component").agg(F.min("doc_id").alias("smallest"))

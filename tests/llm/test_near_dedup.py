@@ -81,6 +81,23 @@ def test_documents(spark, sf001):
     compare(spark, [(r.doc_id, r.text) for r in read_table(spark, sf001, "documents").collect()])
 
 
+def test_sets_of_a_large_family_are_sent_about_once(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 50)
+    monkeypatch.setattr(near_dedup, "REPRESENTATIVES", 4)
+    sent, send = spark.sparkContext.accumulator(0), near_dedup._send_sets
+
+    def counted(batch):
+        for frame in send(batch):
+            sent.add(len(frame))
+            yield frame
+
+    monkeypatch.setattr(near_dedup, "_send_sets", counted)
+    words = [f"w{i}" for i in range(400)]
+    docs = [(i, " ".join(words[:i] + ["new"] + words[i + 1:])) for i in range(400)]
+    compare(spark, docs)
+    assert 400 <= sent.value < 1000
+
+
 def test_other_threshold(spark):
     docs = chains(random.Random(3), 12, 25)
     assert plain(docs, 80) != plain(docs)
