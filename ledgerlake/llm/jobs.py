@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_table
@@ -17,8 +17,10 @@ from ledgerlake.llm.decontamination import find_contamination
 from ledgerlake.llm.line_quality import held_out, with_quality
 from ledgerlake.llm.main_text import with_main_text
 from ledgerlake.llm.near_dedup import near_duplicates
+from ledgerlake.llm.secret_scan import with_secrets
 from ledgerlake.llm.sequence_packing import pack_documents
 from ledgerlake.llm.shard_balance import balance_shards
+from ledgerlake.llm.source_divergence import source_divergence
 from ledgerlake.llm.suffix_array_dedup import remove_repeated_bytes
 from ledgerlake.llm.substring_dedup import remove_repeats
 
@@ -75,3 +77,22 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near duplicates among all documents, and which document of each is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, and where all of them stand."""
+    found = with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in ("assign", "access", "hex")],
+        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
