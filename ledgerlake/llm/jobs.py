@@ -86,10 +86,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def places(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     known = F.filter("secrets", lambda s: s["kind"] != "random")
     return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in ("assign", "access", "hex")],
+        "doc_id", *map(count, ("assign", "access", "hex")),
         F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
 
 
