@@ -159,11 +159,16 @@ def classify(raw: DataFrame, spec: EntitySpec) -> DataFrame:
                       F.col("_reason").alias("reason"))
 
 
-def cleanse(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Raw rows of one entity -> silver rows (output columns in raw order)."""
+def cleanse_dated(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Silver rows of raw ones, with the ingest_date of the drop that each comes from."""
     typed = convert(raw, spec)
     valid = typed.filter(keys_present(spec) & condition_holds(spec))
-    return latest_per_key(valid, spec).select(*spec.columns)
+    return latest_per_key(valid, spec).select(*spec.columns, "ingest_date")
+
+
+def cleanse(raw: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Raw rows of one entity -> silver rows (output columns in raw order)."""
+    return cleanse_dated(raw, spec).select(*spec.columns)
 
 
 _DATE_COLUMNS = {"date_of_birth", "join_date", "open_date", "start_date", "end_date",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.parsing import utc_date
 from ledgerlake.operators.cleanse import SPECS, cleanse
-from ledgerlake.sources.raw import ENTITIES, load_table, read_raw, read_raw_csv
+from ledgerlake.sources.raw import ENTITIES, has_table, load_table, read_raw, read_raw_csv
 from ledgerlake.sources.stream_records import stream_records_as_raw_transactions
 
 
@@ -42,3 +45,31 @@ def silver_frames(spark: SparkSession, data_dir: str, ingest_to: str | None = No
                                 ingest_to=ingest_to, streamed=streamed,
                                 csv_root=csv_root), SPECS[e])
             for e in entities}
+
+
+def arrivals(spark: SparkSession, data_dir: str, entity: str, read_to: dict, arrived_to: str | None = None,
+             csv_root: str | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """What has arrived of an entity since it was last read, by source.
+
+    ``read_to`` has the last arrival date read of each source; ``arrived_to`` is the last
+    one to read now. A source gives all its new records, with ingest_date, and the raw
+    rows in them.
+    """
+    name = f"{entity}_raw"
+    rows = read_raw(spark, data_dir, entity) if csv_root is None else read_raw_csv(spark, csv_root, entity)
+    rows = _arrived(rows, F.col("ingest_date"), read_to.get(name), arrived_to)
+    found = {name: (rows, rows)}
+    if entity == "transactions" and (csv_root is None or has_table(spark, data_dir, "txn_stream_records")):
+        name = "txn_stream_records"
+        records = _arrived(stream_records(spark, data_dir), utc_date("arrival_ts"), read_to.get(name), arrived_to)
+        if read_to.get(name) is not None:  # lets the scan skip whole files
+            records = records.filter(F.col("arrival_ts") > F.lit(dt.datetime.combine(read_to[name], dt.time(), dt.timezone.utc)))
+        records = records.withColumn("ingest_date", utc_date("arrival_ts"))
+        found[name] = (records, stream_records_as_raw_transactions(records))
+    return found
+
+
+def _arrived(df: DataFrame, date: Column, after, upto) -> DataFrame:
+    if after is not None:
+        df = df.filter(date > F.lit(after))
+    return df if upto is None else df.filter(date <= F.lit(upto).cast("date"))
