@@ -13,9 +13,9 @@ import argparse
 import datetime as dt
 import inspect
 
-from ledgerlake.plans import gold, history, ml, monitoring, pipeline, reports, scores, silver, streams
+from ledgerlake.plans import gold, history, ml, monitoring, pipeline, reports, scores, silver, standing, streams
 
-MODULES = (pipeline, silver, gold, reports, history, scores, monitoring, ml, streams)
+MODULES = (pipeline, standing, silver, gold, reports, history, scores, monitoring, ml, streams)
 
 
 def jobs() -> dict:

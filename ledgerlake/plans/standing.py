@@ -12,6 +12,8 @@ half written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -20,7 +22,7 @@ from ledgerlake.operators.cleanse import SPECS, cleanse_dated, silver_schema
 from ledgerlake.operators.marts import build_marts
 from ledgerlake.operators.merge import merge_changes, merged_partitions
 from ledgerlake.plans import DEFAULT_AS_OF
-from ledgerlake.plans.gold import MARTS, read_gold, upsert_mart
+from ledgerlake.plans.gold import MARTS, upsert_mart
 from ledgerlake.plans.inputs import arrivals
 from ledgerlake.plans.sqltext import silver_sql, utc_date_sql
 from ledgerlake.sources.raw import ENTITIES
@@ -112,8 +114,9 @@ class StandingSilver:
 
 def merge_silver(store: TableStore, data_dir: str, as_of: str, arrived_to: str | None = None,
                  csv_root: str | None = None) -> list[tuple]:
-    """Merges all new drops into the five silver tables; a row of ``MERGED`` for each."""
-    return [StandingSilver(store, e).merge(data_dir, as_of, arrived_to, csv_root) for e in ENTITIES]
+    """Merges all new drops into the five silver tables, side by side; a row of ``MERGED`` for each."""
+    with ThreadPoolExecutor(len(ENTITIES)) as pool:
+        return list(pool.map(lambda e: StandingSilver(store, e).merge(data_dir, as_of, arrived_to, csv_root), ENTITIES))
 
 
 def refresh_area(store: TableStore, data_dir: str, as_of: str, arrived_to: str | None = None,
@@ -122,8 +125,8 @@ def refresh_area(store: TableStore, data_dir: str, as_of: str, arrived_to: str |
     merged = merge_silver(store, data_dir, as_of, arrived_to, csv_root)
     silver = {e: StandingSilver(store, e).read().select(*SPECS[e].columns) for e in ENTITIES}
     marts = build_marts(silver, as_of)
-    for name in MARTS:
-        upsert_mart(store, name, marts[name])
+    with ThreadPoolExecutor(len(MARTS)) as pool:
+        list(pool.map(lambda name: upsert_mart(store, name, marts[name]), MARTS))
     return merged
 
 

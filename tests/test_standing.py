@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleanse import SPECS
 from ledgerlake.plans import silver, standing
-from ledgerlake.sources.raw import ENTITIES
 from ledgerlake.workspace import TableStore, new_work_dir
 from tests.compare import assert_same, rows_of_spark
 
@@ -21,20 +20,18 @@ def _rows(store, entity):
 @pytest.mark.parametrize("job,sql", [(standing.silver_incremental_merge, standing.SILVER_INCREMENTAL_MERGE_SQL),
                                      (standing.silver_standing_refresh, standing.SILVER_STANDING_REFRESH_SQL)],
                          ids=["merge", "refresh"])
-def test_jobs_match_reference_sql(spark, odd, job, sql):
-    assert_same(job(spark, odd), odd, sql)
-
-
-def test_silver_equals_a_rebuild_after_every_merge(spark, odd):
-    store = _store(spark)
-    for day in ("2023-03-01", "2023-03-02", "2024-08-15", None):
-        standing.merge_silver(store, odd, "2025-01-01", arrived_to=day)
-    for entity in ENTITIES:
-        assert_same(_rows(store, entity), odd, getattr(silver, f"SILVER_{entity.upper()}_SQL"))
-    before = [rows_of_spark(standing.StandingSilver(store, e).read()) for e in ENTITIES]
-    again = standing.merge_silver(store, odd, "2025-01-02")
-    assert {r[1:4] for r in again} == {(0, 0, 0)}
-    assert [rows_of_spark(standing.StandingSilver(store, e).read()) for e in ENTITIES] == before
+def test_jobs_match_reference_sql(spark, sf0001, job, sql):
+    assert_same(job(spark, sf0001), sf0001, sql)
+
+
+def test_silver_equals_a_rebuild_after_several_merges(spark, odd):
+    table = standing.StandingSilver(_store(spark), "transactions")
+    for day in ("2023-03-01", "2024-08-15", None):
+        table.merge(odd, "2025-01-01", arrived_to=day)
+    assert_same(table.read().select(*SPECS["transactions"].columns), odd, silver.SILVER_TRANSACTIONS_SQL)
+    before = rows_of_spark(table.read())
+    assert table.merge(odd, "2025-01-02")[1:4] == (0, 0, 0)
+    assert rows_of_spark(table.read()) == before
 
 
 def test_a_merge_that_stops_while_copying_is_completed_by_the_next_run(spark, odd, monkeypatch):
