@@ -50,3 +50,15 @@ def money_sum(c) -> Column:
 def money_total(c) -> Column:
     """Aggregate: the sum of a money column rounded to cents, as double."""
     return add_large(F.round(F.sum(exact_money(c)), 2), F.sum(large_money(c)))
+
+
+def money_mean(total, n) -> Column:
+    """An exact total divided by ``n``, rounded half away from zero to cents, as double.
+
+    Divides whole micro-units, so that no decimal in between can shift a mean across
+    half a cent. The total must not be negative.
+    """
+    whole = "decimal(38,0)"
+    step = (_col(n) * 20000).cast(whole)
+    twice = (_col(total) * 1000000).cast(whole) * 2 + (_col(n) * 10000).cast(whole)
+    return ((twice - twice % step) / step).cast("double") / 100.0

@@ -108,3 +108,28 @@ def fit(interactions: DataFrame, seed: int = 42, rank: int = 16, max_iter: int =
               rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
               nonnegative=True, coldStartStrategy="drop")
     return Recommender(als.fit(counts), users, items)
+
+
+def most_popular(interactions: DataFrame, n: int) -> DataFrame:
+    """The ``n`` offers with the most interactions; among equals, the first by id."""
+    return (interactions.groupBy("item_id").agg(F.count("*").alias("times"))
+            .orderBy(F.desc("times"), "item_id").limit(n).select("item_id"))
+
+
+def evaluate(interactions: DataFrame, split: int, n: int = 10, seed: int = 42) -> dict:
+    """How many of ``n`` recommended offers users took later, against the most popular ones.
+
+    A model learns from what happened before ``split`` (epoch seconds) and is tested on
+    what happened from then on, for users who are in both parts. A user and an offer
+    count once. Without such users, precisions are None.
+    """
+    before, later = interactions.filter(F.col("ts") < split), interactions.filter(F.col("ts") >= split)
+    tested = later.select("user_id", "item_id").distinct().join(before.select("user_id").distinct(), "user_id", "left_semi")
+    users = tested.select("user_id").distinct()
+    count = users.count()
+    if not count:
+        return {"users": 0, "model_hits": 0, "popular_hits": 0, "model_precision": None, "popular_precision": None}
+    model_hits = fit(before, seed=seed).recommend(users, n).join(tested, ["user_id", "item_id"], "left_semi").count()
+    popular_hits = tested.join(most_popular(before, n), "item_id", "left_semi").count()
+    return {"users": count, "model_hits": model_hits, "popular_hits": popular_hits,
+            "model_precision": model_hits / (n * count), "popular_precision": popular_hits / (n * count)}

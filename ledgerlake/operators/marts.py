@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import add_large, exact_money, large_money, money_sum, money_total, round_money
+from ledgerlake.functions.money import add_large, exact_money, large_money, money_mean, money_sum, money_total, round_money
 from ledgerlake.functions.rules import (
     health_score,
     outstanding_principal,
@@ -95,12 +95,7 @@ def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFr
     joined = customers.join(acc, "customer_id", "left").join(txn, "customer_id", "left")
     total_balance = F.coalesce("_balance", F.lit(0.0))
     n = F.coalesce("total_transactions", F.lit(0)).cast("long")
-    # Mean rounded half up to cents in whole micro-units, so that no intermediate
-    # decimal rounding can shift a mean across a half cent.
-    whole = "decimal(38,0)"
-    step = (n * 20000).cast(whole)
-    twice = (F.coalesce("_spent", F.lit(0)) * 1000000).cast(whole) * 2 + (n * 10000).cast(whole)
-    exact_mean = ((twice - twice % step) / step).cast("double") / 100.0
+    exact_mean = money_mean(F.coalesce("_spent", F.lit(0)), n)
     avg = (F.when(n == 0, 0.0).when(F.col("_large").isNull(), exact_mean)
            .otherwise(add_large("_spent", "_large") / n))
     return joined.select(

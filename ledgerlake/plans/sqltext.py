@@ -84,28 +84,29 @@ _CONDITION = {"loans": "principal_amount >= 0", "loan_payments": "amount_paid >
 
 
 def raw_union_sql(entity: str, batch: bool = True, stream: bool = True,
-                  ingest_to: str | None = None) -> str:
+                  ingest_to: str | None = None, keep=()) -> str:
     """Raw rows of an entity. Transactions include the JSON stream records unless
     ``stream`` is false; ``batch=False`` keeps the stream records alone;
-    ``ingest_to`` keeps drops up to that date."""
+    ``ingest_to`` keeps drops up to that date; ``keep`` names columns that only
+    stream records have."""
     cols = ", ".join(RAW_COLUMNS[entity])
-    sql = f"SELECT {cols}, ingest_date FROM {entity}_raw"
+    sql = f"SELECT {cols}, ingest_date{''.join(f', NULL AS {c}' for c in keep)} FROM {entity}_raw"
     if not batch:
         sql += " WHERE false"
     if entity == "transactions" and stream:
         fields = ", ".join(f"CASE WHEN {is_object_sql('payload')} THEN payload ->> '$.{c}' END "
                            f"AS {c}" for c in RAW_COLUMNS[entity])
-        sql += (f" UNION ALL SELECT {fields}, {utc_date_sql('arrival_ts')} AS ingest_date "
+        sql += (f" UNION ALL SELECT {fields}, {utc_date_sql('arrival_ts')} AS ingest_date{''.join(f', {c}' for c in keep)} "
                 f"FROM txn_stream_records WHERE {is_object_sql('payload')}")
     if ingest_to is not None:
         sql = f"SELECT * FROM ({sql}) WHERE ingest_date <= DATE '{ingest_to}'"
     return sql
 
 
-def typed_sql(entity: str, batch: bool = True, **kw) -> str:
+def typed_sql(entity: str, batch: bool = True, keep=(), **kw) -> str:
     conv = _CONVERSIONS[entity]
     cols = ", ".join(f"{conv[c](c) if c in conv else c} AS {c}" for c in RAW_COLUMNS[entity])
-    return f"SELECT {cols}, ingest_date FROM ({raw_union_sql(entity, batch, **kw)})"
+    return f"SELECT {', '.join([cols, 'ingest_date', *keep])} FROM ({raw_union_sql(entity, batch, keep=keep, **kw)})"
 
 
 def valid_sql(entity: str, batch: bool = True, **kw) -> str:

@@ -43,9 +43,11 @@ def payload_error_type(payload) -> Column:
              .when(~is_json_object(p), F.lit("malformed")))
 
 
-def stream_records_as_raw_transactions(records: DataFrame) -> DataFrame:
+def stream_records_as_raw_transactions(records: DataFrame, keep=()) -> DataFrame:
     """Raw transaction rows from the records whose payload is a JSON object.
 
+    Columns of the records in ``keep`` stay, in front.
+
     ``records`` has payload and either arrival_ts or, as landed records do, the
     ingest_date taken from it.
     """
@@ -54,5 +56,5 @@ def stream_records_as_raw_transactions(records: DataFrame) -> DataFrame:
     # step of its own instead of parsing the text anew for every field.
     parsed = F.array(F.from_json("payload", raw_schema("transactions")))
     return (records.filter(is_json_object("payload"))
-            .select(F.explode(parsed).alias("r"), arrived.alias("ingest_date"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS["transactions"]], "ingest_date"))
+            .select(*keep, F.explode(parsed).alias("r"), arrived.alias("ingest_date"))
+            .select(*keep, *[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS["transactions"]], "ingest_date"))

@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from ledgerlake.ml.recommend import evaluate, fit, most_popular
 from ledgerlake.plans import ml
 
 
@@ -66,3 +67,27 @@ def test_model_jobs_run_as_queries(spark, sf0001):
     assert factors.count() == offers
     nodes = ml.anomaly_fit(spark, sf0001, trees=7, sample_size=32)
     assert nodes.select("tree_id").distinct().count() == 7
+
+
+def test_evaluation_counts_hits_like_plain_python_and_beats_popular_offers(spark, sf001):
+    got = ml.recommendation_evaluation(spark, sf001).first()
+    split = 1719792000  # 2024-07-01 in UTC
+    rows = [tuple(r) for r in ml._interactions(spark, sf001).collect()]
+    early, late = ({(u, i) for u, i, t in rows if (t < split) == before} for before in (True, False))
+    users = {u for u, _ in early} & {u for u, _ in late}
+    times = {}
+    for _, item, t in rows:
+        if t < split:
+            times[item] = times.get(item, 0) + 1
+    popular = sorted(times, key=lambda i: (-times[i], i))[:10]
+    train = ml._interactions(spark, sf001).filter(F.col("ts") < split)
+    assert [r.item_id for r in most_popular(train, 10).collect()] == popular
+    offered = {(r.user_id, r.item_id) for r in fit(train).recommend(train, 10).collect() if r.user_id in users}
+    assert got.users == len(users) and got.model_hits == len(offered & late)
+    assert got.popular_hits == sum((u, i) in late for u in users for i in popular)
+    assert got.model_precision == got.model_hits / (10 * len(users)) and got.model_hits > got.popular_hits
+
+
+def test_evaluation_without_users_on_both_sides(spark):
+    one = spark.createDataFrame([("u", "i", 5), ("v", "i", 15)], "user_id string, item_id string, ts long")
+    assert tuple(evaluate(one, split=10).values()) == (0, 0, 0, None, None)
