@@ -11,6 +11,7 @@ length out to the places that the plan has for them.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlake.llm.common import number_rows, stored
 
@@ -28,6 +30,11 @@ from ledgerlake.llm.common import number_rows, stored
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that is too long for the pattern above; such texts take a slower tokenizer with the same ids.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file.
@@ -45,6 +52,13 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, path: str) -> list[int]:
+    """Ids of a text of any kind and length, by the ``tokenizers`` JSON file at ``path``."""
+    if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+        return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    return load_tokenizer(path).encode(text, allowed_special="all")
+
+
 def cut_documents(documents: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
     """Pieces of at most ``window`` tokens, in full windows from the document's start.
 
@@ -55,11 +69,11 @@ def cut_documents(documents: DataFrame, tokenizer: str, window: int, end_id: int
     name = tokenizer.rsplit("/", 1)[-1]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_tokenizer(SparkFiles.get(name))
+        path = SparkFiles.get(name)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array(encoding.encode(text or "", allowed_special="all") + [end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", path), end_id], dtype="<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece))

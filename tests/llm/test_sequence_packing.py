@@ -37,6 +37,11 @@ def check(rows, docs, path):
         assert at <= WINDOW
 
 
+def test_very_long_runs_of_one_kind(spark, path):
+    docs = [(i, run + " end") for i, run in enumerate(["\n" * 1_000_000, " " * 1_000_000, " \t\n" * 200_000, "!?" * 500_000])]
+    check(pack_documents(spark.createDataFrame(docs, "doc_id long, text string"), path).collect(), docs, path)
+
+
 def test_documents_survive_packing(spark, odd, path):
     docs = read_table(spark, odd, "documents")
     extra = spark.createDataFrame(
