@@ -34,7 +34,7 @@ ENTITIES = tuple(RAW_COLUMNS)
 # blanks; an empty text is quoted, a missing value is not.
 CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # What a quoted empty text is read as, to tell it from a missing value.
-_EMPTY_TEXT = "\u0001"
+EMPTY_TEXT = "\u0001"
 
 
 def raw_schema(entity: str, with_ingest_date: bool = False) -> StructType:
@@ -82,10 +82,10 @@ def read_raw_csv(spark: SparkSession, root: str, entity: str,
     df = (spark.read.schema(schema)
           .option("header", True)
           .option("mode", "PERMISSIVE")
-          .options(**CSV_FORMAT, multiLine=True, emptyValue=_EMPTY_TEXT)
+          .options(**CSV_FORMAT, multiLine=True, emptyValue=EMPTY_TEXT)
           .option("basePath", root)
           .csv(f"{root.rstrip('/')}/ingest_date=*/{entity}.csv"))
-    df = df.replace(_EMPTY_TEXT, "")
+    df = df.replace(EMPTY_TEXT, "")
     if ingest_from is not None:
         df = df.filter(F.col("ingest_date") >= F.lit(ingest_from).cast("date"))
     if ingest_to is not None:

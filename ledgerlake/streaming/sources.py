@@ -17,11 +17,17 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The table as a stream, in micro-batches of at most so many files, or so many bytes of files.
+
+    A file is never divided: one above the limit is a micro-batch of its own.
+    """
     root = data_dir.rstrip("/")
     reader = spark.readStream.schema(spark.read.parquet(f"{root}/{name}.parquet").schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # A stream reads folders only; as a pattern, the path may also name one file.
     return reader.parquet(f"{root}/{name}.parque[t]")
 

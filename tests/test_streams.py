@@ -1,5 +1,7 @@
 import datetime as dt
+import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +112,12 @@ def test_ok_waits_for_the_watermark_and_never_parts_two_breaches(spark):
         seen.append([(f"{r.transition_ts:%H:%M}", r.state) for r in
                      jobs.alarm_transitions_table(store).orderBy("transition_ts").collect()])
     assert seen == [[("10:00", "ALARM")]] * 3 + [[("10:00", "ALARM"), ("10:10", "OK")]]
+
+
+def test_a_backlog_is_landed_in_batches_of_limited_size(spark, odd, monkeypatch):
+    work = _parts(spark, odd, "txn_stream_records", new_work_dir(spark, "test-backlog"), F.col("seq_no"))
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{work}/txn_stream_records.parquet/*.parquet")]
+    monkeypatch.setattr(ingest, "BATCH_BYTES", max(sizes) + min(sizes) // 2)
+    query = ingest.land_records(ingest.landing_records_source(spark, work), f"{work}/landing", f"{work}/checkpoint")
+    assert len([p for p in query.recentProgress if p.numInputRows]) == len(sizes) == 4
+    assert rows_of_spark(ingest.read_landed(spark, f"{work}/landing")) == rows_of_spark(streams.stream_ingest_transactions(spark, odd))
