@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import let, stored
+from ledgerlake.llm.common import let, stored, unused
 
 #: Words that a document has to share with an item, and words in a hashed k-gram.
 WINDOW, K = 10, 4
@@ -154,8 +154,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that share ten consecutive words, or a whole shorter item, with ``benchmark``."""
+    """``documents`` without those that share ten consecutive words, or a whole shorter item, with ``benchmark``.
+
+    Documents without text stay; repeated rows stay or go together; so do all columns.
+    """
+    key, hit_key = unused(documents, "key"), unused(documents, "hit_key")
     hit = (find_contamination(documents, benchmark).filter(F.size("hit_words") > 0)
-           .select(F.col("row_key").alias("_hit_key")).distinct())
-    return (documents.withColumn("_key", row_key())
-            .join(stored(hit, "contaminated"), F.col("_key") == F.col("_hit_key"), "left_anti").drop("_key"))
+           .select(F.col("row_key").alias(hit_key)).distinct())
+    return (documents.withColumn(key, row_key())
+            .join(stored(hit, "contaminated"), F.col(key) == F.col(hit_key), "left_anti").drop(key))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import release_memory
+from ledgerlake.llm.common import release_memory, unused
 
 #: Kinds of characters that are counted per line.
 UPPER, LETTER, DIGIT, SPACE, PUNCTUATION, SYMBOL = range(6)
@@ -228,5 +228,9 @@ def with_quality(documents: DataFrame, labels: DataFrame, name: str = "score") -
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``documents`` that score at least 0.5."""
-    return with_quality(documents, labels, "_quality").filter("_quality >= 0.5").drop("_quality")
+    """The ``documents`` that score at least 0.5, with all their columns.
+
+    A NULL text is scored like an empty one; repeated rows stay or go together.
+    """
+    score = unused(documents, "score")
+    return with_quality(documents, labels, score).filter(F.col(score) >= 0.5).drop(score)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import NO_ID, each_batch, pack_batches, text_keys, unpack, with_replies
-from ledgerlake.llm.common import release_memory, stored, text_key, working_tables
+from ledgerlake.llm.common import release_memory, stored, text_key, unused, working_tables
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.hashing import BASE, BYTE_VALUES, RunHashes, find_words, mix
 
@@ -274,11 +274,13 @@ def keep_one_of_each(documents: DataFrame, threshold: int = 80) -> DataFrame:
     """``documents`` without near duplicates: of every group, the one with the smallest doc_id.
 
     Documents are linked from ``threshold`` % of shared shingles.
-    Of repeated rows one stays. Rows with that doc_id but different texts all stay.
+    Of repeated rows one stays. Rows with that doc_id but different texts all stay, and
+    so do documents without text. Other columns stay as they are.
     """
+    kept_id, kept_key, key = (unused(documents, c) for c in ("kept_id", "kept_key", "key"))
     with working_tables(documents.sparkSession):
         kept = stored(near_duplicates(documents, threshold).filter("kept").select(
-            F.col("doc_id").alias("_id"), F.col("text_key").alias("_kept_key")).distinct(), "kept", lasting=True)
-    return (documents.withColumn("_key", text_key(F.col("text")))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi")
-            .dropDuplicates(["doc_id", "_key"]).drop("_key"))
+            F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key)).distinct(), "kept", lasting=True)
+    return (documents.withColumn(key, text_key(F.col("text")))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_key)), "left_semi")
+            .dropDuplicates(["doc_id", key]).drop(key))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import (
     NO_ID, each_batch, grouped, long_keys, pack_batches, short_keys, text_keys, unpack, with_replies)
-from ledgerlake.llm.common import stored, text_key
+from ledgerlake.llm.common import stored, text_key, unused
 from ledgerlake.llm.hashing import BYTE_VALUES, RunHashes
 from ledgerlake.llm.suffix_array import common_prefixes, suffix_array
 
@@ -301,19 +301,20 @@ def with_unique_text(documents: DataFrame, window: int = 200) -> DataFrame:
     """``documents`` whose texts have lost all repeated strings of ``window`` bytes.
 
     Characters that a removal cuts through go too. A column n_chars is brought up to
-    date, others stay as they are; NULL texts become empty.
+    date, others stay as they are; NULL texts become empty; repeated rows all stay.
     """
+    own_key, cleaned_id, key, kept = (unused(documents, c) for c in ("own_key", "cleaned_id", "key", "kept"))
 
     @F.pandas_udf("string")
     def decode(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: data.decode(errors="ignore"))
 
     cleaned = (remove_repeated_bytes(documents, window)
-               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "kept")
-               .dropDuplicates(["_id", "_key"]))
-    joined = (documents.withColumn("_own_key", text_key(F.col("text"))).drop("text")
-              .join(cleaned, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own_key") == F.col("_key")))
-              .withColumn("text", decode("kept")))
+               .select(F.col("doc_id").alias(cleaned_id), F.col("text_key").alias(key), F.col("kept").alias(kept))
+               .dropDuplicates([cleaned_id, key]))
+    joined = (documents.withColumn(own_key, text_key(F.col("text"))).drop("text")
+              .join(cleaned, F.col("doc_id").eqNullSafe(F.col(cleaned_id)) & (F.col(own_key) == F.col(key)))
+              .withColumn("text", decode(kept)))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
     return joined.select(documents.columns)
