@@ -1,10 +1,11 @@
 """Main text of web pages by a maximum-scoring run of words and tags.
 
-A page is a sequence of words and tags. Words score positive and tags score
-negative, with weights learned from pages whose article is marked by an
-``<article>`` element; one linear scan finds the contiguous run with the highest
-sum. Elements that are never part of an article (menus, forms, adverts, comments,
-scripts and the like) are left out before the scan.
+A page is a sequence of words and tags. Weights are learned from pages whose article
+is marked by an ``<article>`` element: a word scores positive, unless it stands below
+an element or class name that mostly holds words outside articles, and tags score
+negative as far as they are rarer inside articles than outside. One linear scan finds
+the contiguous run with the highest sum. Words inside the run that score negative,
+such as an advert between two paragraphs, are left out.
 """
 
 from __future__ import annotations
@@ -13,30 +14,43 @@ import html
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is never main text.
-SKIPPED = frozenset("""head script style noscript template nav header footer aside form button select
+#: Elements that hold something other than main text.
+SURROUNDING = frozenset("""head script style noscript template nav header footer aside form button select
     textarea iframe object svg canvas audio video dialog menu title""".split())
-#: Words in a class, id or role that mark an element as something other than main text.
-SKIPPED_WORDS = frozenset("""ad ads advert adverts advertisement banner sponsor sponsored promo popup modal
-    cookie cookies consent notice newsletter subscribe share social sidebar menu navbar nav navigation
-    breadcrumb breadcrumbs pagination pager footer masthead comment comments disqus replies reply related
-    recommended widget login signup search""".split())
+#: Classes, ids and roles, as whole names, that say the same of any element.
+SURROUNDING_NAMES = frozenset("""ad ads advert adverts advertisement ad-banner ad-container ad-slot banner sponsor
+    sponsored promo popup modal cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice consent notice
+    newsletter newsletter-signup subscribe share share-buttons sharing social social-links social-share sidebar
+    side-bar menu main-menu navbar nav navigation breadcrumb breadcrumbs pagination pager footer site-footer
+    masthead site-header comment comments comment-form comment-list comments-area disqus disqus_thread replies reply
+    related related-articles related-posts recommended widget login signup search search-form contentinfo
+    complementary""".split())
+#: Words outside articles that every surrounding element or name is taken to have held before any page is read.
+PRIOR_WORDS = 100
 #: Elements that end a block of text.
-BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption
-    figure h1 h2 h3 h4 h5 h6 hr html li main ol option p pre section summary table tbody td tfoot th thead
-    tr ul""".split())
+BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary
+    table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = re.compile(r"</(script|style|textarea|title)\s*>", re.I)
+#: Comments, declarations and tags. One that is never closed ends at the next tag or with the page, and
+#: nothing is read twice, so that broken markup costs no more time than any other.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Weight of a tag that marked articles never hold.
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)(?:>|(?=<)|\Z)", re.S)
+MARKS = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++))", re.I)
+#: The lowest weight of a name.
 FOREIGN = -8.0
+#: Score of a text that is left out, in words.
+LEFT_OUT = -0.9
+#: Key of the weight of a word, which no tag can have.
+WORD = "#word"
 
 
 def tokens(page: str) -> list[tuple[str, str, str]]:
@@ -58,37 +72,50 @@ def tokens(page: str) -> list[tuple[str, str, str]]:
     return found
 
 
-def _foreign(name: str, attributes: str) -> bool:
-    if name in SKIPPED:
-        return True
-    if name in ("html", "body", "article", "main") or not attributes:
-        return False
-    marks = " ".join("".join(m) for m in MARKS.findall(attributes)).lower()
-    return not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
+def _names(name: str, attributes: str) -> set[str]:
+    """What an element says about its content: ``<nav>`` gives ``in:nav``, a class ``ad`` gives ``in:.ad``."""
+    if name in ("html", "body", "main"):
+        return set()
+    found = {f"in:{name}"} if name in SURROUNDING else set()
+    if attributes:
+        found.update(f"in:.{mark}" for m in MARKS.findall(attributes) for mark in "".join(m).lower().split())
+    return found
+
 
+def enclosing(found: list[tuple[str, str, str]],
+              known: dict[str, float] | None = None) -> Iterator[tuple[frozenset[str], bool]]:
+    """For every token, the names of the elements around it, and whether it lies in the page's only article.
 
-def without_foreign(found: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
-    """The tokens outside elements that are never main text.
+    With ``known``, names without a weight there are left out.
 
-    An element that is not closed loses only its tag, so that broken markup does
-    not swallow the rest of the page.
+    What stands around that article says nothing about its content, so names start anew
+    inside it. An element that is not closed encloses nothing, so that broken markup does
+    not swallow the rest of the page; no element outlasts the one around it.
     """
     open_at: dict[str, list[int]] = {}
     end_of: dict[int, int] = {}
+    articles = 0
     for i, (kind, name, _) in enumerate(found):
         if kind == "open" and name not in VOID:
             open_at.setdefault(name, []).append(i)
+            articles += name == "article"
         elif kind == "close" and open_at.get(name):
             end_of[open_at[name].pop()] = i
-    kept, i = [], 0
-    while i < len(found):
-        kind, name, attributes = found[i]
-        if kind == "open" and _foreign(name, attributes):
-            i = end_of.get(i, i) + 1
-            continue
-        kept.append(found[i])
-        i += 1
-    return kept
+    around: list[tuple[int, frozenset[str], bool]] = []
+    names, inside = frozenset(), False
+    for i, (kind, name, attributes) in enumerate(found):
+        while around and around[-1][0] <= i:
+            _, names, inside = around.pop()
+        if kind == "open" and i in end_of:
+            only = name == "article" and articles == 1
+            own = set() if only else _names(name, attributes)
+            if known is not None:
+                own &= known.keys()
+            if only or not own <= names:
+                end = min(end_of[i], around[-1][0]) if around else end_of[i]
+                around.append((end, names, inside))
+                names, inside = (frozenset(), True) if only else (names | own, inside)
+        yield names, inside
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:
@@ -104,16 +131,29 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """The blocks of the best region, each on a line; empty if the page has no words."""
-    found = without_foreign(tokens(page))
-    word = weights["word"]
-    scores = [word * len(name.split()) if kind == "text" else weights.get(name, FOREIGN)
-              for kind, name, _ in found]
+    """The blocks of the best region, each on a line; empty if no word scores positive.
+
+    A text below names that outweigh a word is left out. It costs less than one word,
+    so that an advert never parts an article from its last line, while a menu does part
+    it from the few words before. Nothing inside a page's only article costs anything.
+    """
+    found = tokens(page)
+    scores, left_out = [], set()
+    for i, ((kind, name, _), (names, in_article)) in enumerate(zip(found, enclosing(found, weights))):
+        score = weights.get(name, 0.0)
+        if kind == "text":
+            score = weights[WORD] * len(name.split())
+            if score and weights[WORD] + sum(weights[n] for n in names) < 0:
+                left_out.add(i)
+                score = LEFT_OUT * weights[WORD]
+        scores.append(max(0.0, score) if in_article else score)
     start, end = best_run(scores)
     blocks, block = [], []
-    for kind, name, _ in found[start:end]:
+    for i in range(start, end):
+        kind, name, _ = found[i]
         if kind == "text":
-            block.append(name)
+            if i not in left_out:
+                block.append(name)
         elif name == "br":
             block.append(" ")
         elif name in BLOCKS:
@@ -125,31 +165,44 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
-    """Log-odds of words and tags inside marked articles against outside them.
-
-    Words keep a positive weight and tags a negative one or none. Without marked
-    pages, words count 1 and tags inside text nothing.
+    """Weights of words, tags and the names around words, from pages with one marked article.
+
+    The weight of a word is the log-odds of words against tags inside articles compared with
+    outside, and never below 0.1. A tag that articles hold costs as much as it is rarer
+    there, up to half a word; other tags cost nothing, as articles without them say
+    nothing about them. A name that held at least twice as many words
+    outside articles as inside costs each word below it the log of that ratio. Marked
+    articles include their adverts and forms, so words below surrounding names count as
+    outside there too. Without pages, words count 1 and only the surrounding names cost.
     """
     inside, outside = Counter(), Counter()
+    words_in, words_out = Counter(), Counter()
+    surrounding = {f"in:{n}" for n in SURROUNDING} | {f"in:.{n}" for n in SURROUNDING_NAMES}
     for page in pages:
-        depth = 0
-        for kind, name, _ in tokens(page):
-            if kind != "text" and name == "article":
-                depth = max(0, depth + (1 if kind == "open" else -1))
-                continue
-            where = inside if depth else outside
+        found = tokens(page)
+        outer: frozenset[str] = frozenset()
+        for (kind, name, _), (names, in_article) in zip(found, enclosing(found)):
+            article = in_article and surrounding.isdisjoint(names)
+            n = len(name.split()) if kind == "text" else 1
+            if kind == "text" or name != "article":
+                (inside if article else outside)[WORD if kind == "text" else name] += n
+            if not in_article:
+                outer = names
             if kind == "text":
-                where["word"] += len(name.split())
-            else:
-                where[name] += 1
-    weights = {name: 0.0 for name in (*BLOCKS, "b", "i", "em", "strong", "a", "span", "br", "u", "sup", "sub")}
+                (words_in if article else words_out).update(dict.fromkeys(names | outer if article else names, n))
     n_in, n_out = sum(inside.values()) + 1, sum(outside.values()) + 1
-    for name in inside | outside:
-        odds = math.log((inside[name] + 0.5) / n_in) - math.log((outside[name] + 0.5) / n_out)
-        if name != "word" and inside[name]:
-            weights[name] = min(0.0, max(FOREIGN, odds))
-    odds = math.log((inside["word"] + 0.5) / n_in) - math.log((outside["word"] + 0.5) / n_out)
-    return weights | {"word": max(odds, 0.1) if inside else 1.0}
+
+    def odds(name: str) -> float:
+        return math.log((inside[name] + 0.5) / n_in) - math.log((outside[name] + 0.5) / n_out)
+
+    word = max(odds(WORD), 0.1) if inside else 1.0
+    weights = {name: min(0.0, max(-word / 2, odds(name))) for name in inside}
+    for name in surrounding | words_out.keys():
+        prior = PRIOR_WORDS if name in surrounding else 0
+        weight = math.log((words_in[name] + 10) / (words_out[name] + prior + 10))
+        if weight <= -math.log(2):
+            weights[name] = max(FOREIGN, weight)
+    return weights | {WORD: word}
 
 
 def fit_weights(pages: DataFrame, sample: int = 500) -> dict[str, float]:

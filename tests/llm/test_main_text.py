@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 from ledgerlake.llm.main_text import best_run, learn_weights, main_text, with_main_text
 
@@ -17,6 +18,39 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE, learn_weights([])) == TEXT
 
 
+def test_class_names_count_as_a_whole():
+    for opening in ('<div class="content has-sidebar"><article>', '<div class="post share-enabled">',
+                    '<div class="sidebar"><article>', '<body class="search"><article class="comment">'):
+        assert main_text(f"{opening}<p>Some words</p>", learn_weights([])) == "Some words"
+        ends = "".join(f"</{part.split()[0].strip('<>')}>" for part in reversed(opening.split("><")))
+        assert main_text(f"{opening}<p>Some words</p>{ends}", learn_weights([])) == "Some words"
+    comments = "<p>Text</p><section class='comments'><article>One</article><article>Two</article></section>"
+    assert main_text(comments, learn_weights([])) == "Text"
+
+
+def test_learned_weights_decide_what_stays():
+    """A class that labelled pages use outside articles only is left out elsewhere, at the edge and inside."""
+    labelled = ["<div class='zone wrap'><div class='teaser'>" + "buy " * 30 + "</div><article class='zone'><p>"
+                + "word " * 200 + "</article></div>"] * 3
+    page = ("<div class='wrap'><p class='teaser'>Before</p><p>First words</p><p class='teaser'>Between</p>"
+            "<p>Last words</p></div>")
+    assert main_text(page, learn_weights(labelled)) == "First words\nLast words"
+    assert main_text(page, learn_weights([])) == "Before\nFirst words\nBetween\nLast words"
+    menu = "<p>Skip this</p><nav>" + "<a>Link</a>" * 5 + "</nav><p>First words of an article</p><nav>Menu</nav>End"
+    assert main_text(menu, learn_weights([])) == "First words of an article\nEnd"
+    split = "<p>One two three</p><hr><p>Four</p>"
+    assert main_text(split, learn_weights([]) | {"hr": -2.0}) == "One two three"
+
+
+def test_broken_markup_takes_linear_time():
+    weights = learn_weights([])
+    started = time.monotonic()
+    for page in ("<div " + "a" * 1_000_000, "<a " * 300_000, "<a b='" * 150_000, "<!" * 500_000,
+                 "".join(f"<i id=n{i}>" for i in range(40_000)) + "</i>" * 40_000):
+        assert main_text("<p>Text</p>" + page, weights) == "Text"
+    assert time.monotonic() - started < 30
+
+
 def test_best_run_equals_brute_force():
     rng = random.Random(5)
     for _ in range(200):
