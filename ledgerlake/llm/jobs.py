@@ -29,7 +29,7 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents on eight shards of near equal size."""
     return balance_shards(read_table(spark, data_dir, "documents"), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.lit(None).cast("int").alias("grown_shard"), "parts")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,12 +197,13 @@ def held_out() -> Column:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 6000,
-                lines: int = 200) -> LineModel:
+                lines: int = 200, chars: int = 20_000) -> LineModel:
     """A model from at most ``sample`` labelled documents outside the held-out third.
 
     Half of the sample is of either label, chosen by a hash of doc_id; of each of
-    these documents the first ``lines`` lines are learned from. Labels that are
-    NULL or contradict each other are left out.
+    these documents the first ``lines`` lines are learned from, as far as they lie in
+    its first ``chars`` characters. That bounds what the driver gets, however long a
+    line is. Labels that are NULL or contradict each other are left out.
     """
     known = (labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
              .groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("quality").alias("_most"))
@@ -212,7 +213,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 6000,
         part = known.filter(F.col("good") == good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2)
         chosen = part if chosen is None else chosen.unionByName(part)
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("good", F.substring_index(F.coalesce("text", F.lit("")), "\n", lines).alias("text"),
+            .select("good", F.substring_index(F.left(F.coalesce("text", F.lit("")), F.lit(chars)), "\n", lines).alias("text"),
                     F.xxhash64("doc_id", "text").alias("_order"))
             .orderBy("_order", "text").limit(sample).collect())
     return fit_lines([r.text for r in rows], np.array([r.good for r in rows], dtype=int))

@@ -65,12 +65,13 @@ def estimated_tokens(text: Column) -> Column:
 
 
 def balance_shards(documents: DataFrame, shards: int = 8, bundles: int = 4096) -> DataFrame:
-    """doc_id, size, text_crc32, shard and slot of every row of ``documents``.
+    """doc_id, size, text_crc32, parts, shard and slot of every row of ``documents``.
 
     ``size`` is the text's UTF-8 bytes plus 1 and ``slot`` numbers the rows of a
     shard from 0. A group is placed by itself when it holds more than 1/``bundles``
     of any measure (so at most 3 x ``bundles`` groups are); one that exceeds half
-    a shard is first split into parts by doc_id. A NULL text counts as an empty
+    a shard is first split into parts by doc_id. ``parts`` is their number, 1 where
+    equal texts lie together. A NULL text counts as an empty
     one; repeated rows are rows like any other; no rows give no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -99,5 +100,5 @@ def balance_shards(documents: DataFrame, shards: int = 8, bundles: int = 4096) -
     where = documents.sparkSession.createDataFrame(
         [(r[0], int(s)) for r, s in zip(sums, placed, strict=True)], "item string, shard int")
     return number_rows(items.join(F.broadcast(where), "item")
-                       .select("doc_id", "size", "text_crc32", "shard"),
+                       .select("doc_id", "size", "text_crc32", F.coalesce("parts", F.lit(1)).alias("parts"), "shard"),
                        "shard", ["doc_id", "text_crc32", "size"], "slot")

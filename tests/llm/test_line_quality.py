@@ -44,6 +44,14 @@ def test_held_out_labels_are_predicted(spark, sf001):
     assert sum((r.score >= 0.5) == (r.quality == 1) for r in rows) >= 0.97 * len(rows)
 
 
+def test_long_lines_are_learned_from_in_part(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{'good' if i % 2 else 'BAD!'} " * 2000) for i in range(40)], "doc_id long, text string")
+    learned = []
+    monkeypatch.setattr(lq, "fit_lines", lambda texts, good: learned.extend(texts))
+    lq.fit_quality(docs, docs.selectExpr("doc_id", "doc_id % 2 as quality"), chars=700)
+    assert len(learned) > 10 and {len(t) for t in learned} == {700}
+
+
 def test_odd_rows_get_a_score(spark, odd):
     docs = read_table(spark, odd, "documents").withColumn("score", F.lit("clash"))
     docs = docs.unionByName(docs.limit(3).withColumn("text", F.repeat(F.lit("word\n"), 50000)))

@@ -32,6 +32,9 @@ def test_a_group_larger_than_a_shard_is_split(spark):
     got = balance_shards(spark.createDataFrame(rows, SCHEMA), shards=8, bundles=1024).collect()
     size = np.bincount([r.shard for r in got], weights=[r.size for r in got])
     assert size.max() < 1.1 * size.mean()
+    same = max({r.text_crc32 for r in got}, key=[r.text_crc32 for r in got].count)
+    assert {r.parts > 1 for r in got if r.text_crc32 == same} == {True}
+    assert {r.parts for r in got if r.text_crc32 != same} == {1}
 
 
 def test_no_rows(spark):
