@@ -2,8 +2,9 @@
 
 A score file is one stored object: ``(file_key, bucket, created_ts, body)``.
 Bodies are gunzipped when the key ends ``.gz`` and decoded as UTF-8 with
-undecodable bytes dropped; that byte-level step runs as a vectorised pandas
-UDF on the executors (one file per row), everything after it is Spark SQL.
+undecodable bytes dropped; that byte-level step runs as a Python UDF on the
+executors (one file per row), everything after it is Spark SQL. The UDF is not an
+Arrow one: Arrow would hand a worker thousands of whole files at once.
 Files can also be listed straight from storage with the ``binaryFile`` source.
 """
 
@@ -12,10 +13,8 @@ from __future__ import annotations
 import gzip
 import zlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
@@ -31,10 +30,8 @@ def _decode_one(key: str, body: bytes | None) -> str | None:
     return data.decode("utf-8", errors="ignore").strip()
 
 
-@pandas_udf(StringType())
-def decoded_text(keys: pd.Series, bodies: pd.Series) -> pd.Series:
-    """Gunzip (for ``.gz`` keys), decode UTF-8 dropping bad bytes, strip white space."""
-    return pd.Series([_decode_one(k, b) for k, b in zip(keys, bodies)], dtype=object)
+#: Gunzip (for ``.gz`` keys), decode UTF-8 dropping bad bytes, strip white space.
+decoded_text = F.udf(_decode_one, StringType(), useArrow=False)
 
 
 def with_text(files: DataFrame) -> DataFrame:

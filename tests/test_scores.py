@@ -117,3 +117,8 @@ def test_quantiles_lie_within_rank_tolerance(spark, sf001):
             lo = xs.index(got) + 1
             hi = n - xs[::-1].index(got)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_python_workers_get_few_score_files_at_once(spark, sf001):
+    plan = scores.prediction_scores(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
