@@ -1,6 +1,7 @@
 """Physical-plan properties of the cleansing and mart jobs."""
 
 from ledgerlake.operators.marts import build_marts
+from ledgerlake.plans import pipeline
 from ledgerlake.plans.inputs import silver_frames
 
 
@@ -26,3 +27,15 @@ def test_customer_profile_scans_transactions_once(spark, sf0001):
     silver = silver_frames(spark, sf0001)
     plan = _plan(build_marts(silver, "2025-01-31")["customer_360"])
     assert plan.count("transactions_raw.parquet") == 1
+
+
+def test_reduced_transactions_are_dealt_by_customer_before_they_are_added_up(spark, sf0001):
+    silver = silver_frames(spark, sf0001)
+    assert "REPARTITION_BY_COL" in _plan(build_marts(silver, "2025-01-31")["customer_360"])
+
+
+def test_marts_share_one_cleansing(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pipeline, "build_marts", lambda silver, as_of: seen.append(silver) or build_marts(silver, as_of))
+    pipeline.gold_upsert_incremental(spark, sf0001)
+    assert len(seen) == 2 and not any("Window" in _plan(rows) for silver in seen for rows in silver.values())
