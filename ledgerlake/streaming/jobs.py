@@ -69,7 +69,7 @@ def txn_summary_stream(records: DataFrame, store: TableStore,
                                            .alias("total_amount")),
                             "stream", "txn_summary", batch_id + 1)
 
-    writer = (deltas.writeStream.outputMode("append").foreachBatch(handle)
+    writer = (deltas.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", f"{store.root}/checkpoints/txn_summary"))
     with state_on_disk(records.sparkSession):
         return run_bounded(writer, trigger_interval)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import monitoring, scores, silver, streams
 from ledgerlake.streaming import ingest, jobs
+from ledgerlake.streaming.sources import stream_table
 from ledgerlake.workspace import TableStore, new_work_dir
 from tests.compare import assert_same, rows_of_spark
 
@@ -47,6 +48,22 @@ def test_summary_over_several_micro_batches_matches_sql(spark, odd):
     assert_same(store.read("stream", "txn_summary"), odd, streams.STREAMING_TXN_SUMMARY_SQL)
 
 
+def test_summary_replaces_winners_of_earlier_batches_and_takes_undated_records(spark):
+    """Made-up transactions; "a" comes again twice, later and then without an arrival time."""
+    work = new_work_dir(spark, "test-winners")
+    store = TableStore(spark, f"{work}/store")
+    seen = []
+    for day, sent in ((1, {"a": 5, "b": 7}), (2, {"a": 6}), (None, {"a": 1, "c": 2})):
+        arrival = day and dt.datetime(2024, 5, day, tzinfo=dt.timezone.utc)
+        records = [(i, arrival, json.dumps({"transaction_id": t, "account_id": "x", "amount": str(n), "category": "food"}))
+                   for i, (t, n) in enumerate(sent.items())] * 2
+        spark.createDataFrame(records, "seq_no long, arrival_ts timestamp, payload string") \
+            .coalesce(1).write.mode("append").parquet(f"{work}/txn_stream_records.parquet")
+        jobs.txn_summary_stream(stream_table(spark, work, "txn_stream_records"), store)
+        seen.append([tuple(r) for r in store.read("stream", "txn_summary").collect()])
+    assert seen == [[(None, "food", 2, 12.0)], [(None, "food", 2, 13.0)], [(None, "food", 3, 15.0)]]
+
+
 def _parts(spark, source, name, work, order):
     """The table as a folder of several part files, in the given order of arrival."""
     rows = spark.read.parquet(f"{source}/{name}.parquet")
