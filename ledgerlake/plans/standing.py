@@ -26,7 +26,7 @@ from ledgerlake.plans.gold import MARTS, upsert_mart
 from ledgerlake.plans.inputs import arrivals
 from ledgerlake.plans.sqltext import silver_sql, utc_date_sql
 from ledgerlake.sources.raw import ENTITIES
-from ledgerlake.workspace import TableStore, new_work_dir
+from ledgerlake.workspace import TableStore, by_folder, new_work_dir
 
 MERGED = "entity string, new_raw_rows bigint, inserted bigint, updated bigint, silver_rows bigint"
 
@@ -63,7 +63,7 @@ class StandingSilver:
     def _copy_partitions(self, merged: str) -> None:
         """Puts the partitions of a written merge in place of those of the table."""
         spec = self.spec
-        (self.spark.read.schema(self.schema).parquet(merged).repartitionByRange(spec.partition_by, spec.key)
+        (by_folder(self.spark.read.schema(self.schema).parquet(merged), spec.partition_by)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_by)
          .parquet(self.store.committed_path("standing", self.entity)))
 
@@ -97,7 +97,7 @@ class StandingSilver:
         """Merges cleansed rows; how many keys were inserted, updated and confirmed."""
         if not self._marks():
             rows = fresh.withColumn("data_refresh_date", F.lit(as_of).cast("date"))
-            self.store.write(rows, "standing", self.entity, partition_by=self.spec.partition_by, sort_key=self.spec.key)
+            self.store.write(rows, "standing", self.entity, partition_by=self.spec.partition_by)
             self._mark(read_to)
             return {"inserted": self.read().count()}
         fresh = self._written(fresh, "fresh")
