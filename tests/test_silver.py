@@ -32,3 +32,10 @@ def test_versions_hold_the_silver_rows_of_every_date(spark):
         arrived = raw if day is None else raw.filter(F.col("ingest_date") <= day)
         expected = cleanse(arrived, SPECS["accounts"]).collect()
         assert sorted(silver_as_of(versions, SPECS["accounts"], day).collect(), key=str) == sorted(expected, key=str)
+
+
+def test_rows_are_not_sorted_before_they_are_dealt_by_key(spark):
+    spec = SPECS["accounts"]
+    raw = spark.range(9).select(*[F.col("id").cast("string").alias(c) for c in spec.columns], F.lit("2024-01-01").cast("date").alias("ingest_date"))
+    plan = cleanse(raw, spec)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "WindowGroupLimit" not in plan
