@@ -31,7 +31,9 @@ def _decode_one(key: str, body: bytes | None) -> str | None:
 
 
 #: Gunzip (for ``.gz`` keys), decode UTF-8 dropping bad bytes, strip white space.
-decoded_text = F.udf(_decode_one, StringType(), useArrow=False)
+#: A deterministic UDF would be run once more for every filter on the text, each time
+#: in a Python worker of its own that holds the files too.
+decoded_text = F.udf(_decode_one, StringType(), useArrow=False).asNondeterministic()
 
 
 def with_text(files: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlake.operators.scores import parse_scores
 from ledgerlake.plans import scores
 from ledgerlake.sources.score_files import _decode_one
 
@@ -122,3 +124,10 @@ def test_quantiles_lie_within_rank_tolerance(spark, sf001):
 def test_python_workers_get_few_score_files_at_once(spark, sf001):
     plan = scores.prediction_scores(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_file_is_decoded_once(spark):
+    files = spark.range(3).select(F.concat(F.lit("ml/predictions/r"), "id").alias("file_key"), F.encode(F.lit("0.5\n0.95"), "UTF-8").alias("body"))
+    found = parse_scores(files)
+    assert found._jdf.queryExecution().executedPlan().toString().count("BatchEvalPython") == 1
+    assert found.count() == 6
